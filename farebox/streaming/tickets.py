@@ -35,24 +35,25 @@ BATCH = "batch_id"
 def read_ticket_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of raw ticket rows (37 text columns) from the Parquet files of ``path``.
 
-    ``path`` is a folder of files, which may keep growing, or a single file;
-    a single file is read through its folder with a file-name filter.
+    ``path`` is a folder of files (which may keep growing), a glob, or a
+    single file; a single file is read through its folder with a file-name
+    filter.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not _is_dir(spark, path):
+    if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         path = folder
     return reader.parquet(path).select(*RAW_SCHEMA.fieldNames())
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
 def clean_ticket_stream(raw: DataFrame) -> DataFrame:
