@@ -1,8 +1,7 @@
 """Cleaning the raw ticket export.
 
-The order of the steps matters and follows the dashboard this library
-replaces: the NULL check and the duplicate check run on the raw text,
-before any cast or trim. A junk ticket number therefore passes the NULL
+The order of the steps matters: the NULL check and the duplicate check run
+on the raw text, before any cast or trim. A junk ticket number therefore passes the NULL
 check, becomes NULL when typed, and the row stays; ``' alpha '`` and
 ``'ALPHA'`` are two different rows for the duplicate check.
 """

@@ -26,8 +26,8 @@ DESTINATION = "etd_to_stage_name"
 def od_counts(df: DataFrame, origin: str = ORIGIN, destination: str = DESTINATION) -> DataFrame:
     """Ticket count per observed directed stage pair.
 
-    Counts non-NULL ticket numbers, as the dashboard's pivot did: tickets,
-    not people, and a pair whose ticket numbers are all NULL stays with 0.
+    Counts non-NULL ticket numbers: tickets, not people, and a pair whose
+    ticket numbers are all NULL stays with 0.
     """
     return df.groupBy(F.col(origin).alias("from_stage"), F.col(destination).alias("to_stage")).agg(
         F.count("etd_ticket_no").alias("tickets")
