@@ -111,18 +111,27 @@ def scaled(tickets: Column, lo: int, hi: int) -> Column:
     return (tickets - F.lit(lo)).cast("double") / F.lit(float(hi - lo))
 
 
+CELLS_PER_PARTITION = 1 << 20
+
+
 def _block_cells(origins: DataFrame, destinations: DataFrame, blocks: DataFrame) -> DataFrame:
     """Expands ``blocks`` (rows with bounds r0, r1, c0, c1) into named cells.
 
     Each block row is exploded into its row positions, joined to the origin
     axis on the position, exploded again into column positions and joined
     to the destination axis: two equi-joins on positions, and only cells
-    inside a block are generated.
+    inside a block are generated. The block rows' cell count is measured
+    first, and the (block, row) pairs are spread so that no task expands
+    more than about ``CELLS_PER_PARTITION`` cells, however large the grid.
     """
     blocks = blocks.filter((F.col("r0") < F.col("r1")) & (F.col("c0") < F.col("c1")))
+    cells = blocks.agg(F.sum((F.col("r1") - F.col("r0")).cast("bigint") * (F.col("c1") - F.col("c0")))).first()[0] or 0
+    parts = max(1, -(-int(cells) // CELLS_PER_PARTITION))
     with_rows = blocks.withColumn("row_pos", F.explode(F.sequence("r0", F.col("r1") - 1))).join(
         origins, "row_pos"
     )
+    if parts > 1:
+        with_rows = with_rows.repartition(parts)
     return with_rows.withColumn("col_pos", F.explode(F.sequence("c0", F.col("c1") - 1))).join(
         destinations, "col_pos"
     )
