@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from farebox.functions.parse import lenient_date, lenient_decimal, lenient_double, lenient_int, valid_time
 from farebox.functions.text import contains_all_words, normalize_stage
