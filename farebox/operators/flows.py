@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.text import contains_all_words
+from farebox.operators.ranking import sorted_positions
 
 ORIGIN = "etd_from_stage_name"
 DESTINATION = "etd_to_stage_name"
@@ -60,14 +61,9 @@ def od_passengers(df: DataFrame) -> DataFrame:
 
 
 def axis_positions(stages: DataFrame, name: str, pos: str) -> DataFrame:
-    """0-based positions of the distinct values of one axis, in code point order.
-
-    The axis is the list of distinct stage names, whose size is set by the
-    network, not by the number of tickets; numbering it is a sort of that
-    short list.
-    """
-    w = Window.orderBy(F.col(name))
-    return stages.select(name).distinct().select(name, (F.row_number().over(w) - 1).cast("int").alias(pos))
+    """0-based positions of the distinct values of one axis, in code point order."""
+    ranked = sorted_positions(stages.select(name).distinct(), [F.col(name)], pos)
+    return ranked.select(name, F.col(pos).cast("int").alias(pos))
 
 
 def od_axes(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -243,6 +239,12 @@ def od_sort_keys(by: str = "from_stage", descending: bool = False) -> list[Colum
     return [key, F.col("from_stage").asc(), F.col("to_stage").asc()]
 
 
+def od_sort(pairs: DataFrame, by: str = "from_stage", descending: bool = False) -> DataFrame:
+    """The pair table ordered by one of its columns, ties broken by the pair, with 0-based positions."""
+    ranked = sorted_positions(pairs, od_sort_keys(by, descending))
+    return ranked.select(F.col("position").cast("int"), "from_stage", "to_stage", "passenger_count")
+
+
 def od_page(
     pairs: DataFrame, page: int = 0, size: int = 10, by: str = "from_stage", descending: bool = False
 ) -> DataFrame:

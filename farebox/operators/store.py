@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.ranking import sorted_positions
+
 PAIR = ["from_stage", "to_stage"]
 
 
@@ -42,11 +44,9 @@ def upsert_pairs(stored: DataFrame, fresh: DataFrame, max_id: int) -> DataFrame:
         "id", *PAIR, F.coalesce("_fresh", F.col("passenger_count").cast("bigint")).alias("passenger_count")
     )
     new_pairs = counts.join(stored.select(*PAIR).distinct(), PAIR, "left_anti")
-    # New pairs are numbered in one ordered pass; their number is bounded by
-    # the stage pairs of the network, not by the tickets.
-    w = Window.orderBy(*PAIR)
-    added = new_pairs.select(
-        (F.lit(max_id) + F.row_number().over(w)).cast("bigint").alias("id"), *PAIR,
+    ranked = sorted_positions(new_pairs, [F.col(c) for c in PAIR], "_pos")
+    added = ranked.select(
+        (F.lit(max_id) + F.col("_pos") + 1).cast("bigint").alias("id"), *PAIR,
         F.col("_fresh").alias("passenger_count"),
     )
     return updated.unionByName(added)

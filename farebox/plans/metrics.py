@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebox.operators import metrics as ops
+from farebox.operators.choices import default_choice, distinct_choices
 from farebox.plans.common import clean_from
 from farebox.plans.duck import as_date, with_clean
 
@@ -54,16 +54,6 @@ def approx_fare_quantiles_per_route(spark: SparkSession, tables_dir: str) -> Dat
     return ops.approx_fare_quantiles_per_route(clean_from(spark, tables_dir))
 
 
-def distinct_choices(df: DataFrame, column: str = "etd_from_stage_name", name: str = "from_stage") -> DataFrame:
-    """Distinct values offered for selection (origin stages by default)."""
-    return df.select(F.col(column).alias(name)).filter(F.col(name).isNotNull()).distinct()
-
-
-def default_choice(choices: DataFrame, name: str = "from_stage") -> DataFrame:
-    """The smallest choice by code point, one row, or no rows when there are none."""
-    return choices.agg(F.min(name).alias(name)).filter(F.col(name).isNotNull())
-
-
 def origin_stage_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_choices(clean_from(spark, tables_dir))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import arima
+from farebox.operators.forecast import forecast_series
 from farebox.operators import flows
 from farebox.operators import metrics
 from farebox.operators import series
@@ -39,8 +39,7 @@ def transit_report(
     counts = materialize(flows.od_counts(clean))
     block = flows.od_slice(counts, start_row, end_row, start_col, end_col)
     route_series = series.select_route(series.filled_daily_series(clean), [route] if route is not None else [])
-    models = arima.fit_arima(route_series, "route_name", "ticket_date", "passengers")
-    forecast = arima.forecast_arima(models, "route_name", steps)
+    forecast = forecast_series(route_series, steps)
     status = series.route_data_status(
         route_series, clean.sparkSession.createDataFrame([(route,)], "route_name string")
     )

@@ -28,6 +28,12 @@ def read_tickets_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
+def read_tickets(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Reads a ticket export (headed CSV by default, or Parquet) as the 37 text columns."""
+    df = read_tickets_csv(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
+    return as_raw_tickets(df)
+
+
 def as_raw_tickets(df: DataFrame) -> DataFrame:
     """Projects a ticket export onto the 37 export columns, in file order, as text."""
     have = set(df.columns)

@@ -102,3 +102,14 @@ def test_reverse_balance(spark):
     got = {(r["stage_a"], r["stage_b"]): (r["a_to_b"], r["b_to_a"], r["imbalance"]) for r in
            flows.od_reverse_balance(pairs).collect()}
     assert got == {("A", "B"): (5, 2, 3), ("A", "C"): (0, 1, -1)}
+
+
+def test_sort_positions_are_global_and_distributed(spark):
+    pairs = spark.createDataFrame(
+        [(f"S{i % 97:03d}", f"T{i % 89:03d}", (i * 37) % 11) for i in range(3000)],
+        "from_stage string, to_stage string, passenger_count long",
+    ).dropDuplicates(["from_stage", "to_stage"]).repartition(7)
+    got = flows.od_sort(pairs, "passenger_count", descending=True).toPandas().sort_values("position")
+    want = pairs.toPandas().sort_values(["passenger_count", "from_stage", "to_stage"], ascending=[False, True, True])
+    assert list(got.position) == list(range(len(want)))
+    assert list(zip(got.from_stage, got.to_stage)) == list(zip(want.from_stage, want.to_stage))
