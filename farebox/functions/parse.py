@@ -14,12 +14,15 @@ from pyspark.sql import types as T
 from farebox.sources.schema import MEASURE_TYPE
 
 # Integer text: optional sign and digits, optionally a dot and dropped digits,
-# white space allowed around it.
+# white space allowed around it. Group 1 is the integer part.
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
 
-# Number text: decimal or exponent form, or NaN / Infinity (any case).
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_NUMBER_TEXT = r"^[+-]?(?i)(nan|inf|infinity)$"
+# Number text, white space allowed around it: decimal or exponent form
+# (group 1), or NaN / Infinity in any case (group 2).
+NUMBER_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+NUMBER_OR_SPECIAL_TEXT = (
+    r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity))\s*$"
+)
 
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIME_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
@@ -34,26 +37,28 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+def _extract(c: Column | str, pattern: str) -> Column:
+    """Group 1 of a full-text match, or NULL when the text does not match (one regex pass)."""
+    return F.nullif(F.regexp_extract(_col(c), pattern, 1), F.lit(""))
+
+
 def lenient_int(c: Column | str, data_type: T.DataType | str = "int") -> Column:
     """Reads integer text; a fractional tail is dropped, anything else is NULL.
 
     ``'12.7'`` gives 12, ``'1e2'`` and ``'.5'`` give NULL, and a value out of
     the type's range is NULL.
     """
-    c = _col(c)
-    return F.when(c.rlike(INTEGER_TEXT), F.regexp_extract(c, INTEGER_TEXT, 1).try_cast(data_type))
+    return _extract(c, INTEGER_TEXT).try_cast(data_type)
 
 
 def lenient_double(c: Column | str) -> Column:
     """Reads number text as a double; NaN and Infinity are kept, junk is NULL."""
-    s = strip_space(c)
-    return F.when(s.rlike(NUMBER_TEXT) | s.rlike(SPECIAL_NUMBER_TEXT), s.try_cast("double"))
+    return _extract(c, NUMBER_OR_SPECIAL_TEXT).try_cast("double")
 
 
 def lenient_decimal(c: Column | str, data_type: T.DecimalType = MEASURE_TYPE) -> Column:
     """Reads number text as an exact decimal, rounded half up; NULL unless finite."""
-    s = strip_space(c)
-    return F.when(s.rlike(NUMBER_TEXT), s.try_cast(data_type))
+    return _extract(c, NUMBER_TEXT).try_cast(data_type)
 
 
 def lenient_date(c: Column | str) -> Column:
