@@ -57,3 +57,44 @@ def history_with_forecast(filled: DataFrame, forecasts: DataFrame, start=None, e
     if end is not None:
         out = out.filter(F.col("day") <= F.lit(end).cast("date"))
     return out
+
+
+# Two-sided standard normal quantiles for 80% and 95% intervals.
+Z80 = 1.2815515655446004
+Z95 = 1.959963984540054
+
+
+def forecast_intervals(models: DataFrame, key: str = "route_name", steps: int = HORIZON) -> DataFrame:
+    """Forecasts with 80% and 95% prediction intervals from each route's fitted model.
+
+    The h-step error variance of ARIMA(1,1,1) is ``sigma2 * sum_{j<h} psi_j^2``
+    with psi weights ``psi_j = a - c * phi^j``, ``c = (phi + theta) / (1 - phi)``
+    and ``a = 1 + c``; the sum has the closed form used here, so every row
+    is a column expression. This is the large-sample variance (it leaves
+    out the finite-sample factor of the first innovation, which tends to 1).
+    Routes without a fit (too short or constant) get NULL bounds.
+    """
+    base = forecast_arima_rows(models, key, steps)
+    phi, theta, h = F.col("phi"), F.col("theta"), F.col("step").cast("double")
+    c = (phi + theta) / (F.lit(1.0) - phi)
+    a = F.lit(1.0) + c
+    total = (
+        h * a * a
+        - F.lit(2.0) * a * c * (F.lit(1.0) - F.pow(phi, h)) / (F.lit(1.0) - phi)
+        + c * c * (F.lit(1.0) - F.pow(phi, F.lit(2.0) * h)) / (F.lit(1.0) - phi * phi)
+    )
+    sd = F.sqrt(F.col("sigma2") * total)
+    return base.select(
+        key, "step", "forecast_date", "forecast",
+        (F.col("forecast") - F.lit(Z80) * sd).alias("lower_80"),
+        (F.col("forecast") + F.lit(Z80) * sd).alias("upper_80"),
+        (F.col("forecast") - F.lit(Z95) * sd).alias("lower_95"),
+        (F.col("forecast") + F.lit(Z95) * sd).alias("upper_95"),
+        "status",
+    )
+
+
+def forecast_arima_rows(models: DataFrame, key: str, steps: int) -> DataFrame:
+    """Forecast rows that keep the model's parameters beside them."""
+    fc = arima.forecast_arima(models, key, steps)
+    return fc.join(models.select(key, "phi", "theta", "sigma2"), key)

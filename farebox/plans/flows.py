@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.config import run_dir
-from farebox.functions.parse import lenient_date
+from farebox.functions.parse import lenient_date, valid_time
 from farebox.operators import flows as ops
 from farebox.plans.common import clean_from, materialize
 from farebox.plans.duck import as_date, with_clean
@@ -86,6 +86,12 @@ def od_counts_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.od_counts_by(clean_from(spark, tables_dir), F.col("etd_route_name"), "route_name")
 
 
+def od_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair ticket counts per hour of issue, for tickets with a valid ``HH:mm`` time."""
+    hour = F.substring(valid_time("etd_ticket_time"), 1, 2).cast("int")
+    return ops.od_counts_by(clean_from(spark, tables_dir), hour, "hour").filter(F.col("hour").isNotNull())
+
+
 def od_distance_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.od_distance_spread(clean_from(spark, tables_dir))
 
@@ -246,6 +252,16 @@ FROM clean GROUP BY 1, 2, 3
 """
 )
 
+# Pair counts per hour of issue.
+OD_COUNTS_BY_HOUR_SQL = with_clean(
+    """
+SELECT substr(etd_ticket_time, 1, 2)::INTEGER AS hour, etd_from_stage_name AS from_stage,
+       etd_to_stage_name AS to_stage, count(etd_ticket_no)::BIGINT AS tickets
+FROM clean WHERE regexp_full_match(etd_ticket_time, '([01][0-9]|2[0-3]):[0-5][0-9]')
+GROUP BY 1, 2, 3
+"""
+)
+
 # Distance spread per pair.
 OD_DISTANCE_SPREAD_SQL = with_clean(
     """
