@@ -43,8 +43,15 @@ def _present(df: DataFrame, cols) -> list[str]:
 
 
 def drop_incomplete(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
-    """Drops rows where any required column is NULL; a lone space is not NULL."""
-    return df.dropna(subset=_present(df, required))
+    """Drops rows where any required column is NULL; a lone space is not NULL.
+
+    Written as a conjunction of ``IS NOT NULL`` tests (not ``dropna``) so
+    that Spark pushes them into the Parquet scan.
+    """
+    cols = _present(df, required)
+    if not cols:
+        return df
+    return df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
