@@ -67,9 +67,22 @@ def axis_positions(stages: DataFrame, name: str, pos: str) -> DataFrame:
 
 
 def od_axes(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Positioned origin and destination axes of a pair-count table."""
-    origins = axis_positions(counts.select("from_stage"), "from_stage", "row_pos")
-    destinations = axis_positions(counts.select("to_stage"), "to_stage", "col_pos")
+    """Positioned origin and destination axes of a pair-count table.
+
+    Both axes are numbered by one sort over (axis, stage); destinations'
+    positions are then shifted down by the number of origins.
+    """
+    both = (
+        counts.select(F.lit(0).alias("axis"), F.col("from_stage").alias("stage"))
+        .unionByName(counts.select(F.lit(1).alias("axis"), F.col("to_stage").alias("stage")))
+        .distinct()
+    )
+    ranked = sorted_positions(both, [F.col("axis"), F.col("stage")], "pos")
+    n_rows = ranked.filter("axis = 0").count()
+    origins = ranked.filter("axis = 0").select(F.col("stage").alias("from_stage"), F.col("pos").cast("int").alias("row_pos"))
+    destinations = ranked.filter("axis = 1").select(
+        F.col("stage").alias("to_stage"), (F.col("pos") - F.lit(n_rows)).cast("int").alias("col_pos")
+    )
     return origins, destinations
 
 
