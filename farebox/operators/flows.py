@@ -66,7 +66,7 @@ def axis_positions(stages: DataFrame, name: str, pos: str) -> DataFrame:
     return ranked.select(name, F.col(pos).cast("int").alias(pos))
 
 
-def od_axes(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def od_axes(counts: DataFrame, n_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Positioned origin and destination axes of a pair-count table.
 
     Both axes are numbered by one sort over (axis, stage); destinations'
@@ -78,7 +78,8 @@ def od_axes(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
         .distinct()
     )
     ranked = sorted_positions(both, [F.col("axis"), F.col("stage")], "pos")
-    n_rows = ranked.filter("axis = 0").count()
+    if n_rows is None:
+        n_rows = ranked.filter("axis = 0").count()
     origins = ranked.filter("axis = 0").select(F.col("stage").alias("from_stage"), F.col("pos").cast("int").alias("row_pos"))
     destinations = ranked.filter("axis = 1").select(
         F.col("stage").alias("to_stage"), (F.col("pos") - F.lit(n_rows)).cast("int").alias("col_pos")
@@ -211,7 +212,7 @@ def od_blocks(counts: DataFrame, bounds: DataFrame, scale: GridScale | None = No
     cell of that row's block.
     """
     scale = scale or GridScale.of(counts)
-    origins, destinations = od_axes(counts)
+    origins, destinations = od_axes(counts, scale.n_rows)
     r0, r1 = resolve_bounds(F.col("_sr"), F.col("_er"), scale.n_rows)
     c0, c1 = resolve_bounds(F.col("_sc"), F.col("_ec"), scale.n_cols)
     blocks = bounds.withColumns({"r0": r0, "r1": r1, "c0": c0, "c1": c1}).drop("_sr", "_er", "_sc", "_ec")
