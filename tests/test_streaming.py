@@ -65,3 +65,47 @@ def test_daily_totals_resume_without_double_counting(spark, split_export):
     want = daily_route_totals(clean_tickets(raw))
     cols = want.columns
     assert rows_of([r.asDict() for r in got.collect()], cols) == rows_of([r.asDict() for r in want.collect()], cols)
+
+
+def test_clean_table_resumes_after_stop(spark, split_export):
+    raw, folder = split_export
+    out = tempfile.mkdtemp(prefix="farebox-stream-out-")
+    src = tempfile.mkdtemp(prefix="farebox-stream-live-")
+    files = _files(folder)
+
+    def run():
+        stream = st.read_ticket_stream(spark, src, files_per_batch=2)
+        st.stream_clean_table(stream, f"{out}/clean", f"{out}/ck")
+
+    for f in files[:3]:
+        spark.read.parquet(f).write.parquet(f"{src}/{os.path.basename(f)}")
+    run()
+    for f in files[3:]:
+        spark.read.parquet(f).write.parquet(f"{src}/{os.path.basename(f)}")
+    run()
+    got = spark.read.parquet(f"{out}/clean")
+    want = clean_tickets(raw)
+    assert rows_of([r.asDict() for r in got.collect()], want.columns) == rows_of(
+        [r.asDict() for r in want.collect()], want.columns
+    )
+
+
+def test_late_rows_go_to_the_side_table(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="farebox-stream-late-")
+    tickets = read_raw_tickets(spark, sf0001)
+    late = read_raw_tickets(spark, sf0001, "late_tickets")
+    raw = st.read_ticket_stream(spark, f"{sf0001}/tickets.parquet").unionByName(
+        st.read_ticket_stream(spark, f"{sf0001}/late_tickets.parquet")
+    )
+    st.stream_totals_with_lateness(raw, f"{out}/totals", f"{out}/late", f"{out}/ck")
+    clean = clean_tickets(tickets.unionByName(late))
+    side = spark.read.parquet(f"{out}/late")
+    want_late = clean.filter(st.is_late())
+    assert rows_of([r.asDict() for r in side.collect()], clean.columns) == rows_of(
+        [r.asDict() for r in want_late.collect()], clean.columns
+    )
+    got = st.daily_final(st.read_partials(spark, f"{out}/totals", st.DAILY_PARTIAL_SCHEMA))
+    want = daily_route_totals(clean.filter(~st.is_late()))
+    assert rows_of([r.asDict() for r in got.collect()], want.columns) == rows_of(
+        [r.asDict() for r in want.collect()], want.columns
+    )
