@@ -129,6 +129,7 @@ def distinct_raw_tickets(raw: DataFrame) -> DataFrame:
 
 
 REJECT_INCOMPLETE = "incomplete"
+COPY_CHUNK = 1 << 16
 REJECT_DUPLICATE = "duplicate"
 REJECT_INVALID_MEASURE = "invalid_measure"
 
@@ -142,8 +143,11 @@ def rejected_tickets(raw: DataFrame) -> DataFrame:
     whose amount or distance is unreadable or negative. Clean rows plus
     these rows give back every raw row.
 
-    Copies are counted with one grouped aggregate over all columns and then
-    re-expanded, so no group is ever gathered into one task.
+    Copies are counted with one grouped aggregate over all columns (copies
+    collapse map-side) and then re-expanded in two steps: first one row per
+    chunk of up to ``COPY_CHUNK`` copies, spread over the cluster, then the
+    copies inside each chunk. A row repeated billions of times is expanded
+    by many tasks, not one.
     """
     cols = list(raw.columns)
     required = _present(raw, REQUIRED_COLUMNS)
@@ -151,9 +155,14 @@ def rejected_tickets(raw: DataFrame) -> DataFrame:
     incomplete = raw.filter(~complete).withColumn("reject_reason", F.lit(REJECT_INCOMPLETE))
 
     groups = raw.filter(complete).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    extra = F.col("_copies") - 1
+    chunk = F.lit(COPY_CHUNK).cast("bigint")
     duplicates = (
         groups.filter(F.col("_copies") > 1)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies"))))
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((extra - 1) / chunk))))
+        .repartition(F.col("_chunk"), F.xxhash64(*cols))
+        .withColumn("_size", F.least(chunk, extra - F.col("_chunk") * chunk))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_size"))))
         .select(*cols)
         .withColumn("reject_reason", F.lit(REJECT_DUPLICATE))
     )

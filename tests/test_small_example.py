@@ -86,3 +86,19 @@ def test_per_ticket_total_propagates_null(clean):
         for r in metrics.with_total_passengers(clean).collect()
     )
     assert (2, None) in got
+
+
+def test_repeats_expand_in_chunks(spark, monkeypatch):
+    from farebox.operators import clean as clean_ops
+
+    monkeypatch.setattr(clean_ops, "COPY_CHUNK", 3)
+    # Made-up rows: one repeated ten times, one twice, one once, one incomplete.
+    rows = [("1", "5", "1", "A", "B")] * 10 + [("2", "5", "1", "A", "B")] * 2 + [("3", "5", "1", "A", "B")]
+    rows += [(None, "5", "1", "A", "B")]
+    cols = ["etd_ticket_no", "etd_amount", "etd_kms", "etd_from_stage_name", "etd_to_stage_name"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+    got = {
+        (r["etd_ticket_no"], r["reject_reason"]): r["count"]
+        for r in clean_ops.rejected_tickets(df).groupBy("etd_ticket_no", "reject_reason").count().collect()
+    }
+    assert got == {("1", "duplicate"): 9, ("2", "duplicate"): 1, (None, "incomplete"): 1}
