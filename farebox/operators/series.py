@@ -59,6 +59,9 @@ def daily_passengers(totals: DataFrame) -> DataFrame:
     return totals.withColumn("passengers", F.col("adults") + F.col("children"))
 
 
+DAY_CHUNK = 4096
+
+
 def fill_daily_gaps(
     daily: DataFrame,
     key: str = "route_name",
@@ -80,9 +83,18 @@ def fill_daily_gaps(
         spans = spans.withColumn("_first", F.greatest("_first", F.lit(start).cast("date")))
     if end is not None:
         spans = spans.withColumn("_last", F.least("_last", F.lit(end).cast("date")))
-    days = spans.filter(F.col("_first") <= F.col("_last")).select(
-        key, F.explode(F.sequence("_first", "_last", F.expr("interval 1 day"))).alias(date)
+    # Spans are cut into chunks of DAY_CHUNK days that are spread over the
+    # cluster before they are expanded, so a span stretched over centuries
+    # is expanded by many tasks.
+    n_days = F.datediff("_last", "_first") + 1
+    chunks = (
+        spans.filter(F.col("_first") <= F.col("_last"))
+        .withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((n_days - 1) / DAY_CHUNK).cast("int"))))
+        .repartition(F.col(key), F.col("_c"))
+        .withColumn("_from", F.date_add("_first", F.col("_c") * DAY_CHUNK))
+        .withColumn("_to", F.least(F.col("_last"), F.date_add("_from", DAY_CHUNK - 1)))
     )
+    days = chunks.select(key, F.explode(F.sequence("_from", "_to", F.expr("interval 1 day"))).alias(date))
     seen = daily.select(key, date, F.col(value).alias("_v"))
     return days.join(seen, [key, date], "left").select(
         key,

@@ -102,3 +102,18 @@ def test_repeats_expand_in_chunks(spark, monkeypatch):
         for r in clean_ops.rejected_tickets(df).groupBy("etd_ticket_no", "reject_reason").count().collect()
     }
     assert got == {("1", "duplicate"): 9, ("2", "duplicate"): 1, (None, "incomplete"): 1}
+
+
+def test_long_spans_fill_in_chunks(spark, monkeypatch):
+    from farebox.operators import series as series_ops
+
+    monkeypatch.setattr(series_ops, "DAY_CHUNK", 7)
+    daily = spark.createDataFrame(
+        [("R", dt.date(2023, 6, 1), 5), ("R", dt.date(2023, 7, 15), 2), ("S", dt.date(2023, 6, 3), 1)],
+        "route_name string, ticket_date date, passengers long",
+    )
+    filled = series_ops.fill_daily_gaps(daily).collect()
+    r = sorted(x["ticket_date"] for x in filled if x["route_name"] == "R")
+    assert len(r) == 45 and r[0] == dt.date(2023, 6, 1) and r[-1] == dt.date(2023, 7, 15)
+    assert len(set(r)) == 45
+    assert sum(x["passengers"] for x in filled) == 8 and sum(x["observed"] for x in filled) == 3
