@@ -18,6 +18,29 @@ def clean_from(spark: SparkSession, tables_dir: str, name: str = "tickets") -> D
     return clean_tickets(raw_tickets(spark, tables_dir, name))
 
 
+# Clean columns the report, series and forecast jobs read.
+REPORT_COLUMNS = (
+    "etd_ticket_no",
+    "etd_ticket_date",
+    "etd_route_name",
+    "etd_from_stage_name",
+    "etd_to_stage_name",
+    "etd_adult",
+    "etd_child",
+    "etd_amount",
+    "etd_kms",
+)
+
+
+def report_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean rows, narrowed to the report's columns and computed once into the shared folder.
+
+    Narrowing happens after cleaning (the repeat check needs every raw
+    column) and before the checkpoint, so only these columns are written.
+    """
+    return materialize(clean_from(spark, tables_dir).select(*REPORT_COLUMNS))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Computes ``df`` once into the shared checkpoint folder and cuts its lineage.
 

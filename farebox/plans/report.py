@@ -13,7 +13,7 @@ from farebox.operators.forecast import forecast_series
 from farebox.operators import flows
 from farebox.operators import metrics
 from farebox.operators import series
-from farebox.plans.common import clean_from, materialize
+from farebox.plans.common import materialize, report_clean
 
 
 def transit_report(
@@ -87,5 +87,5 @@ def flatten_report(sections: dict[str, DataFrame]) -> DataFrame:
 
 def transit_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole report for the default route and block, flattened to one table."""
-    clean = materialize(clean_from(spark, tables_dir))
+    clean = report_clean(spark, tables_dir)
     return flatten_report(transit_report(clean))

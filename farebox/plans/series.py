@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import series as ops
-from farebox.plans.common import clean_from, materialize
+from farebox.plans.common import clean_from, report_clean
 from farebox.plans.duck import as_date, with_clean
 from farebox.sources.tables import read_table
 
@@ -59,7 +59,7 @@ def resolved_requests(spark: SparkSession, tables_dir: str, clean: DataFrame) ->
 
 def route_status_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every request, its route and whether that route has a daily series to forecast."""
-    clean = materialize(clean_from(spark, tables_dir))
+    clean = report_clean(spark, tables_dir)
     status = ops.route_data_status(ops.filled_daily_series(clean), resolved_requests(spark, tables_dir, clean))
     return status.select("request_id", "route_name", "n_days", "status")
 
