@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.text import contains_all_words
 from farebox.operators.ranking import sorted_positions
+from farebox.operators.sizing import broadcast_bounded
 
 ORIGIN = "etd_from_stage_name"
 DESTINATION = "etd_to_stage_name"
@@ -95,8 +96,9 @@ class GridScale:
     These are four numbers read from one aggregate over the pair counts.
     """
 
-    def __init__(self, n_rows: int, n_cols: int, grid_min: int, grid_max: int):
+    def __init__(self, n_rows: int, n_cols: int, grid_min: int, grid_max: int, n_pairs: int = 0):
         self.n_rows, self.n_cols, self.grid_min, self.grid_max = n_rows, n_cols, grid_min, grid_max
+        self.n_pairs = n_pairs
 
     @classmethod
     def of(cls, counts: DataFrame) -> "GridScale":
@@ -111,7 +113,7 @@ class GridScale:
         if r["n_pairs"] == 0:
             return cls(0, 0, 0, 0)
         full = r["n_pairs"] >= n_rows * n_cols
-        return cls(n_rows, n_cols, int(r["lo"]) if full else 0, int(r["hi"]))
+        return cls(n_rows, n_cols, int(r["lo"]) if full else 0, int(r["hi"]), int(r["n_pairs"]))
 
 
 def scaled(tickets: Column, lo: int, hi: int) -> Column:
@@ -124,7 +126,7 @@ def scaled(tickets: Column, lo: int, hi: int) -> Column:
 CELLS_PER_PARTITION = 1 << 20
 
 
-def _block_cells(origins: DataFrame, destinations: DataFrame, blocks: DataFrame) -> DataFrame:
+def _block_cells(origins: DataFrame, destinations: DataFrame, blocks: DataFrame, scale: GridScale) -> DataFrame:
     """Expands ``blocks`` (rows with bounds r0, r1, c0, c1) into named cells.
 
     Each block row is exploded into its row positions, joined to the origin
@@ -137,19 +139,21 @@ def _block_cells(origins: DataFrame, destinations: DataFrame, blocks: DataFrame)
     blocks = blocks.filter((F.col("r0") < F.col("r1")) & (F.col("c0") < F.col("c1")))
     cells = blocks.agg(F.sum((F.col("r1") - F.col("r0")).cast("bigint") * (F.col("c1") - F.col("c0")))).first()[0] or 0
     parts = max(1, -(-int(cells) // CELLS_PER_PARTITION))
+    # Many blocks share the first positions, so the axes (bounded by the
+    # stages of the network, counts known) are broadcast when small.
     with_rows = blocks.withColumn("row_pos", F.explode(F.sequence("r0", F.col("r1") - 1))).join(
-        origins, "row_pos"
+        broadcast_bounded(origins, scale.n_rows), "row_pos"
     )
     if parts > 1:
         with_rows = with_rows.repartition(parts)
     return with_rows.withColumn("col_pos", F.explode(F.sequence("c0", F.col("c1") - 1))).join(
-        destinations, "col_pos"
+        broadcast_bounded(destinations, scale.n_cols), "col_pos"
     )
 
 
 def _fill_and_scale(cells: DataFrame, counts: DataFrame, scale: GridScale) -> DataFrame:
     zero = F.lit(0).cast("bigint")
-    out = cells.join(counts, ["from_stage", "to_stage"], "left").withColumn(
+    out = cells.join(broadcast_bounded(counts, scale.n_pairs), ["from_stage", "to_stage"], "left").withColumn(
         "tickets", F.coalesce("tickets", zero)
     )
     return out.withColumn("scaled", scaled(F.col("tickets"), scale.grid_min, scale.grid_max))
@@ -216,7 +220,7 @@ def od_blocks(counts: DataFrame, bounds: DataFrame, scale: GridScale | None = No
     r0, r1 = resolve_bounds(F.col("_sr"), F.col("_er"), scale.n_rows)
     c0, c1 = resolve_bounds(F.col("_sc"), F.col("_ec"), scale.n_cols)
     blocks = bounds.withColumns({"r0": r0, "r1": r1, "c0": c0, "c1": c1}).drop("_sr", "_er", "_sc", "_ec")
-    cells = _block_cells(origins, destinations, blocks)
+    cells = _block_cells(origins, destinations, blocks, scale)
     return _fill_and_scale(cells, counts, scale).drop("r0", "r1", "c0", "c1")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.parse import lenient_date, valid_time
+from farebox.operators.sizing import broadcast_bounded
 from farebox.sources.schema import TOTAL_TYPE
 
 
@@ -213,7 +214,8 @@ def route_data_status(filled: DataFrame, requested: DataFrame, key: str = "route
     join is between two route lists.
     """
     days = filled.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("_n"))
-    return requested.join(days, key, "left").withColumns(
+    # One row per route; many requests may name the same route.
+    return requested.join(broadcast_bounded(days, days.count()), key, "left").withColumns(
         {
             "n_days": F.coalesce("_n", F.lit(0)),
             "status": F.when(F.coalesce("_n", F.lit(0)) > 0, "ok").otherwise("no_data"),

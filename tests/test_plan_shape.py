@@ -65,3 +65,9 @@ def test_route_filter_reaches_the_scan(spark, sf0001):
     plan = formatted(spark, df)
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line][0]
     assert "EqualTo(route,R1)" in pushed
+
+
+def test_request_blocks_broadcast_their_small_sides(spark, sf0001):
+    plan = formatted(spark, flows.od_block_per_request(spark, sf0001))
+    assert "SortMergeJoin" not in plan
+    assert plan.count("BroadcastHashJoin") >= 3
