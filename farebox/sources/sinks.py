@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_clean_tickets(df: DataFrame, path: str, fmt: str = "csv") -> None:
+def write_clean_tickets(df: DataFrame, path: str, fmt: str = "csv", partition_by: str | None = None) -> None:
     """Writes the clean rows as a headed CSV dataset (or Parquet), replacing any earlier one.
 
     CSV drops the distinction between an empty string and NULL on reading
     back; use ``fmt="parquet"`` where the round trip must be lossless.
+    ``partition_by`` (``"etd_ticket_date"``, say) lays the files out by that
+    column, so later reads of a few days prune the rest; rows are first
+    rebalanced on it, which splits a busy day over several files.
     """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:

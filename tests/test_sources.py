@@ -60,3 +60,13 @@ def test_pair_table_and_json_records(spark, sf0001):
     assert set(records[0]) == {"etd_from_stage_name", "etd_to_stage_name", "0"}
     total = sum(r["0"] for r in records)
     assert total == pairs.agg({"passenger_count": "sum"}).first()[0]
+
+
+def test_clean_table_partitioned_by_date(spark, sf0001):
+    clean = clean_tickets(read_raw_tickets(spark, sf0001))
+    folder = tempfile.mkdtemp(prefix="farebox-out-")
+    write_clean_tickets(clean, f"{folder}/by_day", fmt="parquet", partition_by="etd_ticket_date")
+    back = spark.read.parquet(f"{folder}/by_day")
+    assert back.count() == clean.count()
+    day = clean.filter("etd_ticket_date = '2023-06-05'").count()
+    assert back.filter("etd_ticket_date = '2023-06-05'").count() == day
