@@ -113,6 +113,38 @@ def clean_tickets(raw: DataFrame) -> DataFrame:
     )
 
 
+def declared_schema() -> dict[str, str]:
+    """The export's declared kind of every column: integer, number, date, time or string."""
+    return {c: declared_kind(c) for c in RAW_COLUMNS}
+
+
+_KIND_PARSERS = {
+    "integer": lambda c: lenient_int(c),
+    "long": lambda c: lenient_int(c, "bigint"),
+    "number": lenient_decimal,
+    "date": lenient_date,
+    "time": valid_time,
+}
+
+
+def apply_declared_schema(df: DataFrame, schema: dict[str, str] | None = None) -> DataFrame:
+    """Types columns by a declared schema of ``column -> kind``, dropping no row.
+
+    Kinds are ``integer`` (int), ``long`` (bigint), ``number``
+    (decimal(18,4)), ``date``, ``time`` (validated ``HH:mm`` text) and
+    ``string`` (unchanged). Text that does not read as its kind becomes
+    NULL. Without a schema, the export's own declared schema is used, with
+    the card number typed as a 64-bit integer.
+    """
+    if schema is None:
+        schema = {c: ("long" if c in LONG_COLUMNS else k) for c, k in declared_schema().items()}
+    unknown = {k for k in schema.values()} - set(_KIND_PARSERS) - {"string"}
+    if unknown:
+        raise ValueError(f"unknown kinds: {sorted(unknown)}")
+    have = set(df.columns)
+    return df.withColumns({c: _KIND_PARSERS[k](c) for c, k in schema.items() if c in have and k != "string"})
+
+
 def typed_tickets(raw: DataFrame) -> DataFrame:
     """Types every raw row by the declared schema of the export, dropping none.
 
@@ -120,7 +152,7 @@ def typed_tickets(raw: DataFrame) -> DataFrame:
     bigint, numbers decimal(18,4), dates date and the time a validated
     ``HH:mm`` text. Text fields are unchanged, spaces and case included.
     """
-    return raw.withColumns({c: _typed_expr(c) for c in _present(raw, TYPED_FIELDS)})
+    return apply_declared_schema(raw)
 
 
 def distinct_raw_tickets(raw: DataFrame) -> DataFrame:

@@ -83,3 +83,13 @@ def test_stage_names_trim_only_spaces(spark):
 def test_word_search(spark, text, expected):
     df = spark.createDataFrame([("CENTRAL BUS TERMINAL",), ("CITY HALL",), ("OLD CENTRAL",)], "s string")
     assert [r[0] for r in df.select(contains_all_words("s", text)).collect()] == expected
+
+
+def test_apply_declared_schema(spark):
+    from farebox.operators.clean import apply_declared_schema
+
+    df = spark.createDataFrame([("12.7", "2023-06-01", "x", "08:30", " 5 ")], "a string, b string, c string, d string, e string")
+    r = apply_declared_schema(df, {"a": "integer", "b": "date", "c": "string", "d": "time", "e": "number"}).first()
+    assert (r["a"], r["b"], r["c"], r["d"], str(r["e"])) == (12, dt.date(2023, 6, 1), "x", "08:30", "5.0000")
+    with pytest.raises(ValueError):
+        apply_declared_schema(df, {"a": "float"})
