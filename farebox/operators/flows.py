@@ -237,7 +237,7 @@ def od_wide(df: DataFrame, destinations: list[str] | None = None) -> DataFrame:
     wide = counts.groupBy("from_stage").pivot("to_stage", destinations).agg(F.first("tickets"))
     zero = F.lit(0).cast("bigint")
     return wide.select(
-        "from_stage", *[F.coalesce(F.col(f"`{d}`"), zero).alias(d) for d in destinations]
+        "from_stage", *[F.coalesce(F.col("`" + d.replace("`", "``") + "`"), zero).alias(d) for d in destinations]
     ).orderBy("from_stage")
 
 
