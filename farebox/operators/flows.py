@@ -172,6 +172,20 @@ def od_dense(counts: DataFrame, scale: GridScale | None = None) -> DataFrame:
     ), scale)
 
 
+def od_normalize(cells: DataFrame, scale: GridScale | None = None) -> DataFrame:
+    """Adds ``scaled = (tickets - min) / (max - min)`` to a dense cell table, NULL when all are equal.
+
+    ``cells`` holds every cell of the grid, zeros filled (as ``od_dense``
+    gives); without ``scale`` its minimum and maximum are read from it.
+    """
+    if scale is None:
+        r = cells.agg(F.min("tickets").alias("lo"), F.max("tickets").alias("hi")).first()
+        lo, hi = (r["lo"] or 0), (r["hi"] or 0)
+    else:
+        lo, hi = scale.grid_min, scale.grid_max
+    return cells.withColumn("scaled", scaled(F.col("tickets"), int(lo), int(hi)))
+
+
 def od_normalized(counts: DataFrame, scale: GridScale | None = None) -> DataFrame:
     """The full dense matrix in long form with counts and min-max scaled values."""
     return od_dense(counts, scale).select("from_stage", "to_stage", "tickets", "scaled")

@@ -116,3 +116,10 @@ def test_sort_positions_are_global_and_distributed(spark):
     want = pairs.toPandas().sort_values(["passenger_count", "from_stage", "to_stage"], ascending=[False, True, True])
     assert list(got.position) == list(range(len(want)))
     assert list(zip(got.from_stage, got.to_stage)) == list(zip(want.from_stage, want.to_stage))
+
+
+def test_normalize_a_dense_table(spark):
+    dense = flows.od_dense(counts_df(spark, SPARSE)).drop("scaled")
+    got = {(r["from_stage"], r["to_stage"]): r["scaled"] for r in flows.od_normalize(dense).collect()}
+    want = {(r["from_stage"], r["to_stage"]): r["scaled"] for r in flows.od_normalized(counts_df(spark, SPARSE)).collect()}
+    assert got == want
