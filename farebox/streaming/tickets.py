@@ -13,7 +13,9 @@ writes its partial sums under its own batch id, overwriting that folder,
 so a replayed batch rewrites the same rows and the totals, which are the
 sums over all batch folders, never count a row twice. The checkpoint
 folder records progress; restarting with it resumes after the last
-committed batch.
+committed batch. ``compact_partials`` folds the batch folders into a
+versioned snapshot now and then, so reads stay cheap however many batches
+have run.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from farebox.functions.parse import lenient_date
 from farebox.operators.clean import clean_tickets
 from farebox.operators.flows import od_counts
 from farebox.operators.metrics import metric_columns
+from farebox.sources import stores
 from farebox.sources.schema import RAW_SCHEMA, TOTAL_TYPE
 
 BATCH = "batch_id"
@@ -202,3 +205,54 @@ def stream_totals_with_lateness(raw: DataFrame, out: str, side: str, checkpoint:
             batch.unpersist()
 
     run_available(clean_ticket_stream(raw), checkpoint, handle)
+
+
+def _partials_with_batch(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    with_batch = f"{schema}, {BATCH} bigint"
+    if not _exists(spark, out):
+        return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).parquet(out)
+
+
+def compact_partials(
+    spark: SparkSession, out: str, snapshot: str, schema: str, fold: Callable[[DataFrame], DataFrame]
+) -> int | None:
+    """Folds every batch's partial rows into a snapshot version named by the last batch folded.
+
+    ``fold`` sums partial rows into one row per key with the same columns.
+    The snapshot is append-only (a new version each time), so a failed
+    compaction leaves the previous one intact; readers use
+    ``read_compacted``. Returns the batch id folded up to, or None when
+    there is nothing to fold.
+    """
+    parts = _partials_with_batch(spark, out, schema)
+    upto = parts.agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return None
+    done = stores.current_version(spark, snapshot)
+    if done is not None and done >= upto:
+        return done
+    base = stores.read_current(spark, snapshot, schema)
+    newer = parts.filter(F.col(BATCH) > (-1 if done is None else done)).drop(BATCH)
+    stores.write_version(fold(base.unionByName(newer)), snapshot, int(upto))
+    return int(upto)
+
+
+def read_compacted(spark: SparkSession, out: str, snapshot: str, schema: str) -> DataFrame:
+    """Partial rows as of now: the newest snapshot plus the batches written after it."""
+    done = stores.current_version(spark, snapshot)
+    base = stores.read_current(spark, snapshot, schema)
+    parts = _partials_with_batch(spark, out, schema)
+    return base.unionByName(parts.filter(F.col(BATCH) > (-1 if done is None else done)).drop(BATCH))
+
+
+def fold_od(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("from_stage", "to_stage").agg(F.sum("tickets").cast("bigint").alias("tickets"))
+
+
+def fold_daily(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("route_name", "ticket_date").agg(
+        F.sum("adults").cast("bigint").alias("adults"),
+        F.sum("children").cast("bigint").alias("children"),
+        F.sum("amount").cast(TOTAL_TYPE).alias("amount"),
+    )

@@ -109,3 +109,29 @@ def test_late_rows_go_to_the_side_table(spark, sf0001):
     assert rows_of([r.asDict() for r in got.collect()], want.columns) == rows_of(
         [r.asDict() for r in want.collect()], want.columns
     )
+
+
+def test_compaction_keeps_totals(spark, split_export):
+    raw, folder = split_export
+    out = tempfile.mkdtemp(prefix="farebox-stream-out-")
+    src = tempfile.mkdtemp(prefix="farebox-stream-live-")
+    files = _files(folder)
+
+    def run():
+        stream = st.read_ticket_stream(spark, src, files_per_batch=1)
+        st.stream_partials(stream, f"{out}/partials", f"{out}/ck", st.daily_partial)
+
+    for f in files[:2]:
+        spark.read.parquet(f).write.parquet(f"{src}/{os.path.basename(f)}")
+    run()
+    assert st.compact_partials(spark, f"{out}/partials", f"{out}/snap", st.DAILY_PARTIAL_SCHEMA, st.fold_daily) == 1
+    for f in files[2:]:
+        spark.read.parquet(f).write.parquet(f"{src}/{os.path.basename(f)}")
+    run()
+    st.compact_partials(spark, f"{out}/partials", f"{out}/snap", st.DAILY_PARTIAL_SCHEMA, st.fold_daily)
+    parts = st.read_compacted(spark, f"{out}/partials", f"{out}/snap", st.DAILY_PARTIAL_SCHEMA)
+    got = st.daily_final(parts)
+    want = daily_route_totals(clean_tickets(raw))
+    cols = want.columns
+    assert rows_of([r.asDict() for r in got.collect()], cols) == rows_of([r.asDict() for r in want.collect()], cols)
+    assert parts.count() == got.count()
