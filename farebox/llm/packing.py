@@ -23,6 +23,7 @@ END_ID = 0
 GROUP_ROWS = 50_000
 # Words whose ids a worker remembers before it starts afresh.
 _MEMO = 500_000
+_SPACE = re.compile(r"\s")
 _WIDE_GAP = re.compile(r" (?:\s|\Z)")
 
 
@@ -31,13 +32,23 @@ class _Memo(dict):
 
     def __init__(self, tokenizer, lead: str):
         self.tokenizer, self.lead = tokenizer, lead
+        self.line_feed = tokenizer.encode("\n", add_special_tokens=False).ids[0]
 
     def learn(self, words: set[str]) -> None:
+        """Adds new words, many to a text: a line feed between two words is always a token of its own."""
         if len(self) > _MEMO:
             self.clear()
-        new = list(words.difference(self))
-        found = self.tokenizer.encode_batch_fast([self.lead + x for x in new], add_special_tokens=False)
-        self.update((x, np.array(f.ids, dtype="<u4").tobytes()) for x, f in zip(new, found))
+        new = words.difference(self)
+        odd = [x for x in new if not x or _SPACE.search(x)]
+        new = list(new.difference(odd))
+        lines = [new[lo : lo + 500] for lo in range(0, len(new), 500)]
+        texts = ["\n".join(self.lead + x for x in line) for line in lines]
+        for line, found in zip(lines, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, dtype="<u4")
+            data, cuts = ids.tobytes(), [-1, *np.flatnonzero(ids == self.line_feed).tolist(), len(ids)]
+            self.update((x, data[4 * (i + 1) : 4 * j]) for x, i, j in zip(line, cuts, cuts[1:]))
+        for x in odd:
+            self[x] = np.array(self.tokenizer.encode(self.lead + x, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 class TokenBytes:
