@@ -15,7 +15,7 @@ from farebox.llm.quality import labelled_rows, logistic
 from farebox.llm.tables import learning_sample
 
 # Bounds of the learning data: labelled documents read per class.
-SAMPLE_DOCS = 800
+SAMPLE_DOCS = 700
 SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 18
 DIMS = 8
@@ -33,7 +33,7 @@ class Subwords:
         lower = pc.utf8_lower(pc.fill_null(column.cast(pa.large_string()), ""))
         data, at = utf8(pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), lower, pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())))
         starts, _, word_at = word_bounds(data, at, _SPACE)
-        self.spaces = np.append(0, np.cumsum(_SPACE[data]))
+        self.spaces = np.append(0, np.cumsum(_SPACE[data], dtype=np.int32))
         self.codes = _PRIMES[np.where(_SPACE[data], 32, data)]
         # Span i covers words i to i + SPAN - 1 of its text.
         last = np.minimum(np.arange(len(starts)) + SPAN, np.repeat(word_at[1:], np.diff(word_at)))
@@ -48,17 +48,17 @@ class Subwords:
         for size in range(2, SIZES[-1] + 1):
             code = (code[:-1] * np.uint32(0x01000193)) ^ self.codes[size - 1 :]
             if size in SIZES and len(code):
-                place = np.flatnonzero(self.spaces[size - 1 : len(self.spaces) - 1] - self.spaces[1 : len(code) + 1] == 0)
+                place = np.flatnonzero(self.spaces[size - 1 : -1] == self.spaces[1 : len(code) + 1]).astype(np.int32)
                 mixed = code[place] * np.uint32(0x85EBCA6B)
-                yield place, (mixed >> np.uint32(14)).astype(np.int64)
+                yield place, (mixed >> np.uint32(14)).astype(np.int32)
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """The mean over each span of one value per bucket."""
-        total, count = np.zeros(len(self.codes) + 1), np.zeros(len(self.codes) + 1)
+        total, count = np.zeros(len(self.codes) + 1, np.float32), np.zeros(len(self.codes) + 1, np.int32)
         for place, bucket in self.grams():
             total[place + 1] += values[bucket]
             count[place + 1] += 1
-        total, count = np.cumsum(total), np.cumsum(count)
+        total, count = np.cumsum(total, dtype=np.float64), np.cumsum(count, dtype=np.int32)
         return (total[self.end] - total[self.begin]) / np.maximum(count[self.end] - count[self.begin], 1)
 
 
@@ -82,7 +82,7 @@ class SubwordClassifier:
 
     def __init__(self, column: pa.Array, truth: np.ndarray, rounds: int = 3, epochs: int = 30, rate: float = 0.5):
         words = Subwords(column)
-        self.word_of = np.searchsorted(words.starts, np.arange(len(words.codes)) + 1, "right") - 1
+        self.word_of = np.repeat(np.arange(-1, len(words.starts), dtype=np.int32), np.diff(np.concatenate([[0], np.maximum(words.starts - 1, 0), [len(words.codes)]])))
         held = np.full((2, BUCKETS), 0.5)
         for place, bucket in words.grams():
             label = truth[words.text[self.word_of[place]]]
