@@ -15,7 +15,7 @@ from farebox.llm.quality import labelled_rows, logistic
 from farebox.llm.tables import learning_sample
 
 # Bounds of the learning data: labelled documents read per class.
-SAMPLE_DOCS = 700
+SAMPLE_DOCS = 400
 SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 18
 DIMS = 8
