@@ -5,7 +5,6 @@ from farebox.functions.parse import (
     lenient_decimal,
     lenient_double,
     lenient_int,
-    strip_space,
     valid_time,
 )
 from farebox.functions.text import contains_all_words, normalize_stage
@@ -17,6 +16,5 @@ __all__ = [
     "lenient_double",
     "lenient_int",
     "normalize_stage",
-    "strip_space",
     "valid_time",
 ]

@@ -24,19 +24,14 @@ NUMBER_OR_SPECIAL_TEXT = (
     r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity))\s*$"
 )
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_space(c: Column | str) -> Column:
-    """Removes leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
 def _extract(c: Column | str, pattern: str) -> Column:
     """Group 1 of a full-text match, or NULL when the text does not match (one regex pass)."""
     return F.nullif(F.regexp_extract(_col(c), pattern, 1), F.lit(""))

@@ -232,12 +232,16 @@ def card_usage(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_cards_per_route(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct smart cards per route (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_cards_per_route(df: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct smart cards per route, from a sketch of ``2 ** precision`` registers.
+
+    The sketch lists its values while there are few, so small routes are
+    practically exact; large ones are within about 1%.
+    """
     return (
         df.filter(F.col("etd_route_name").isNotNull())
         .groupBy(F.col("etd_route_name").alias("route_name"))
-        .agg(F.approx_count_distinct("etd_rfid_cardno", rsd).cast("double").alias("estimated_cards"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("etd_rfid_cardno", precision)).cast("double").alias("estimated_cards"))
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.config import shared_dir
+from farebox.config import run_dir
 from farebox.operators.clean import clean_tickets
 from farebox.sources.tables import read_raw_tickets
 
@@ -42,10 +42,11 @@ def report_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once into the shared checkpoint folder and cuts its lineage.
+    """Writes ``df`` once as Parquet to the shared folder and reads it back.
 
-    Later reads start from the checkpoint files, so a lost executor costs a
-    re-read of those files, not a re-run of the scan and shuffles behind them.
+    Later reads start from these files and prune their columns, so a lost
+    executor costs a re-read, not a re-run of the scan and shuffles behind them.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

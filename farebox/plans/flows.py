@@ -34,10 +34,13 @@ def pairs_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.od_pairs(clean_from(spark, tables_dir))
 
 
-def od_pairs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Builds the pair table, stores it as Parquet and as JSON records for a browser table."""
+def od_pairs_export(spark: SparkSession, tables_dir: str, to: str | None = None) -> DataFrame:
+    """Builds the pair table, stores it as Parquet and as JSON records for a browser table.
+
+    With ``to`` the tables of that folder are replaced.
+    """
     pairs = materialize(pairs_table(spark, tables_dir))
-    out = run_dir(spark, "od_pairs_export")
+    out = to or run_dir(spark, "od_pairs_export")
     write_od_pairs(pairs, f"{out}/od_pairs")
     export_od_json(pairs, f"{out}/od_pairs_json")
     return pairs
@@ -102,7 +105,7 @@ def od_table_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.od_page(found, TABLE_PAGE, TABLE_PAGE_SIZE, "passenger_count", descending=True)
 
 
-BOUND_TEXT = r"^[+-]?[0-9]+$"
+BOUND_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def request_bounds(requests: DataFrame) -> DataFrame:
