@@ -216,6 +216,27 @@ def trip_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def route_capacity_km(df: DataFrame, seats: float = SEATS) -> DataFrame:
+    """Capacity-kilometres per bus trip from the length of its route, however many tickets it sold.
+
+    Route number and length are those on most of the trip's tickets, each
+    chosen on its own; ties go to the larger value, and NULLs and negative
+    lengths don't count.
+    """
+
+    def usual(value: Column) -> Column:
+        # The deterministic mode takes the smallest of equally frequent values.
+        return -F.mode(-value, True)
+
+    kms = F.col("etd_route_kms")
+    return (
+        df.filter(F.col("etd_waybill_no").isNotNull() & F.col("etd_trip_no").isNotNull())
+        .groupBy(F.col("etd_waybill_no").alias("waybill_no"), F.col("etd_trip_no").alias("trip_no"))
+        .agg(usual(F.col("etd_route_no")).alias("route_no"), usual(F.when(kms >= 0, kms)).alias("route_kms"))
+        .withColumn("capacity_km", F.col("route_kms") * F.lit(float(seats)))
+    )
+
+
 def card_usage(df: DataFrame) -> DataFrame:
     """Per smart card: tickets, distinct routes, spend and first and last service date."""
     date = lenient_date("etd_ticket_date")

@@ -42,6 +42,10 @@ def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.trip_summary(clean_from(spark, tables_dir))
 
 
+def route_capacity_km(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.route_capacity_km(clean_from(spark, tables_dir))
+
+
 def card_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.card_usage(clean_from(spark, tables_dir))
 
@@ -151,6 +155,24 @@ GROUP BY 1, 2
 """
 )
 
+# Route length times seats per trip; the usual length, the larger on a tie.
+ROUTE_CAPACITY_KM_SQL = with_clean(
+    """
+, trip AS (
+  SELECT etd_waybill_no AS waybill_no, etd_trip_no AS trip_no, etd_route_no AS route_no, etd_route_kms AS kms
+  FROM clean WHERE etd_waybill_no IS NOT NULL AND etd_trip_no IS NOT NULL
+),
+no AS (SELECT waybill_no, trip_no, route_no, count(*) AS n FROM trip WHERE route_no IS NOT NULL GROUP BY ALL),
+len AS (SELECT waybill_no, trip_no, kms, count(*) AS n FROM trip WHERE kms >= 0 GROUP BY ALL),
+best_no AS (SELECT waybill_no, trip_no, max((n, route_no)) AS m FROM no GROUP BY ALL),
+best_len AS (SELECT waybill_no, trip_no, max((n, kms)) AS m FROM len GROUP BY ALL)
+SELECT waybill_no, trip_no, best_no.m[2] AS route_no, best_len.m[2] AS route_kms,
+       (best_len.m[2] * 40)::DOUBLE AS capacity_km
+FROM (SELECT DISTINCT waybill_no, trip_no FROM trip)
+LEFT JOIN best_no USING (waybill_no, trip_no) LEFT JOIN best_len USING (waybill_no, trip_no)
+"""
+)
+
 # Usage per smart card.
 CARD_USAGE_SQL = with_clean(
     f"""
