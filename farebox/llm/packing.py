@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from math import ceil
@@ -11,9 +11,11 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from farebox.llm.tables import kept
 
@@ -21,73 +23,52 @@ WINDOW = 1024
 END_ID = 0
 # Remainders that one packing task holds, on average.
 GROUP_ROWS = 50_000
-# Words whose ids a worker remembers before it starts afresh.
-_MEMO = 500_000
-_SPACE = re.compile(r"\s")
-_WIDE_GAP = re.compile(r" (?:\s|\Z)")
-
-
-class _Memo(dict):
-    """Token ids as little-endian 32-bit bytes by word, where each word follows ``lead``."""
-
-    def __init__(self, tokenizer, lead: str):
-        self.tokenizer, self.lead = tokenizer, lead
-        self.line_feed = tokenizer.encode("\n", add_special_tokens=False).ids[0]
-
-    def learn(self, words: set[str]) -> None:
-        """Adds new words, many to a text: a line feed between two words is always a token of its own."""
-        if len(self) > _MEMO:
-            self.clear()
-        new = words.difference(self)
-        odd = [x for x in new if not x or _SPACE.search(x)]
-        new = list(new.difference(odd))
-        lines = [new[lo : lo + 500] for lo in range(0, len(new), 500)]
-        texts = ["\n".join(self.lead + x for x in line) for line in lines]
-        for line, found in zip(lines, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array(found.ids, dtype="<u4")
-            data, cuts = ids.tobytes(), [-1, *np.flatnonzero(ids == self.line_feed).tolist(), len(ids)]
-            self.update((x, data[4 * (i + 1) : 4 * j]) for x, i, j in zip(line, cuts, cuts[1:]))
-        for x in odd:
-            self[x] = np.array(self.tokenizer.encode(self.lead + x, add_special_tokens=False).ids, dtype="<u4").tobytes()
+# How byte-level pair encoding cuts a text before it merges bytes.
+_CUTS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-class TokenBytes:
-    """Token ids of texts as little-endian 32-bit bytes, each distinct word tokenised once.
+def byte_pairs(path: str) -> tiktoken.Encoding | None:
+    """The tokenizer of a file as a ``tiktoken`` encoding, which gives the same ids several times faster.
 
-    Byte-level pair encoding never joins bytes across the start of a run of
-    white space, so a text's ids are those of its pieces end to end. Where
-    a single space is the whole gap, or its last character, a text can be cut
-    before the space; other texts are cut before each whole gap, and texts
-    with the tokenizer's added tokens not at all.
+    None where that encoding could differ: for other kinds of tokenizers, and
+    where later merges have smaller ids.
     """
+    with open(path, encoding="utf-8") as file:
+        made = json.load(file)
+    model, added = made["model"], made["added_tokens"]
+    usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    options = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")
+    if model.get("type") != "BPE" or made["normalizer"] or any(map(model.get, options)):
+        return None
+    if usual.items() - (made["pre_tokenizer"] or {}).items() or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
+        return None
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    # The file writes each byte as a character: printable ones as themselves, the others from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in printable}
+    byte_of |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)).difference(printable)))}
+    special = {t["content"]: t["id"] for t in added}
+    ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
+    return tiktoken.Encoding(path, pat_str=_CUTS, mergeable_ranks=ranks, special_tokens=special)
+
+
+class TokenBytes:
+    """Token ids of texts as little-endian 32-bit bytes."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
-        self.spaced, self.plain = _Memo(tokenizer, " "), _Memo(tokenizer, "")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        plain, spaced = [], []
-        for text in texts:
-            if self.added.search(text):
-                plain.append([text])
-                spaced.append([])
-            elif _WIDE_GAP.search(text):
-                plain.append(re.findall(r"\s*\S+|\s+", text))
-                spaced.append([])
-            else:
-                first, *rest = text.split(" ")
-                plain.append([first])
-                spaced.append(rest)
-        self.plain.learn(set().union(*plain))
-        self.spaced.learn(set().union(*spaced))
-        return [
-            b"".join(map(self.plain.__getitem__, p)) + b"".join(map(self.spaced.__getitem__, s))
-            for p, s in zip(plain, spaced)
-        ]
+        self.tokenizer, self.fast = Tokenizer.from_file(path), byte_pairs(path)
+
+    def encode(self, text: str) -> bytes:
+        if self.fast:
+            try:
+                return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+            except ValueError:
+                # Its patterns give up on white space of about a million characters; the tokenizer itself does not.
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 _encoders: dict[str, TokenBytes] = {}
@@ -106,8 +87,8 @@ def _pieces(tokenizer: str, window: int, with_ids: bool):
             for lo in range(0, batch.num_rows, 256):
                 part = batch.slice(lo, 256)
                 row, start, length, crc, total, full, ids = [], [], [], [], [], [], []
-                for i, data in enumerate(encoder.encode([x or "" for x in part.column(1).to_pylist()])):
-                    data += END_ID.to_bytes(4, "little")
+                for i, text in enumerate(part.column(1).to_pylist()):
+                    data = encoder.encode(text or "") + END_ID.to_bytes(4, "little")
                     n = len(data) // 4
                     for at in range(0, n, window):
                         piece = data[4 * at : 4 * (at + window)]
