@@ -175,36 +175,39 @@ def rejected_tickets(raw: DataFrame) -> DataFrame:
     whose amount or distance is unreadable or negative. Clean rows plus
     these rows give back every raw row.
 
-    Copies are counted with one grouped aggregate over all columns (copies
-    collapse map-side) and then re-expanded in two steps: first one row per
-    chunk of up to ``COPY_CHUNK`` copies, spread over the cluster, then the
-    copies inside each chunk. A row repeated billions of times is expanded
-    by many tasks, not one.
+    One grouped aggregate over all columns counts the copies of each row
+    (copies collapse map-side), and every reason follows from these groups,
+    so the source is read once. Rows are then expanded again in two steps:
+    first one row per chunk of up to ``COPY_CHUNK`` copies, spread over the
+    cluster, then the copies inside each chunk. A row repeated billions of
+    times is expanded by many tasks, not one.
     """
     cols = list(raw.columns)
     required = _present(raw, REQUIRED_COLUMNS)
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required], F.lit(True))
-    incomplete = raw.filter(~complete).withColumn("reject_reason", F.lit(REJECT_INCOMPLETE))
+    valid = F.coalesce(non_negative_condition(_present(raw, NON_NEGATIVE_COLUMNS)), F.lit(False))
+    copies = F.col("_copies")
 
-    groups = raw.filter(complete).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    extra = F.col("_copies") - 1
+    def rejects(reason: str, rows: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reject_reason"), rows.cast("bigint").alias("_rows"))
+
+    reasons = F.array(
+        rejects(REJECT_INCOMPLETE, F.when(complete, 0).otherwise(copies)),
+        rejects(REJECT_DUPLICATE, F.when(complete, copies - 1).otherwise(0)),
+        rejects(REJECT_INVALID_MEASURE, F.when(complete & ~valid, 1).otherwise(0)),
+    )
     chunk = F.lit(COPY_CHUNK).cast("bigint")
-    duplicates = (
-        groups.filter(F.col("_copies") > 1)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((extra - 1) / chunk))))
+    return (
+        raw.groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .select(*cols, F.inline(reasons))
+        .filter("_rows > 0")
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_rows") - 1) / chunk))))
         .repartition(F.col("_chunk"), F.xxhash64(*cols))
-        .withColumn("_size", F.least(chunk, extra - F.col("_chunk") * chunk))
+        .withColumn("_size", F.least(chunk, F.col("_rows") - F.col("_chunk") * chunk))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_size"))))
-        .select(*cols)
-        .withColumn("reject_reason", F.lit(REJECT_DUPLICATE))
-    )
-    measure_cols = _present(raw, NON_NEGATIVE_COLUMNS)
-    invalid = (
-        groups.filter(~F.coalesce(non_negative_condition(measure_cols), F.lit(False)))
-        .select(*cols)
-        .withColumn("reject_reason", F.lit(REJECT_INVALID_MEASURE))
+        .select(*cols, "reject_reason")
     )
-    return incomplete.unionByName(duplicates).unionByName(invalid)
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:

@@ -238,16 +238,24 @@ def od_blocks(counts: DataFrame, bounds: DataFrame, scale: GridScale | None = No
     return _fill_and_scale(cells, counts, scale).drop("r0", "r1", "c0", "c1")
 
 
-def od_wide(df: DataFrame, destinations: list[str] | None = None) -> DataFrame:
-    """One row per origin and one column per destination, zeros filled, both sorted.
+# Most destinations that become columns; a network with more reads the matrix in long form.
+WIDE_MAX_COLUMNS = 10_000
 
-    The destination list becomes the output schema, so it is bounded: pass
-    it explicitly, or it is read from the data (one small distinct query).
-    Column names are the stage names as they are, dots included.
+
+def od_wide(counts: DataFrame, destinations: list[str] | None = None) -> DataFrame:
+    """One row per origin of ``od_counts`` and one column per destination, zeros filled, both sorted.
+
+    The destinations become the output schema: pass them, or they are read
+    from ``counts``, which should then be materialised. More than
+    ``WIDE_MAX_COLUMNS`` are an error, since such a table has no use as
+    columns; ``od_dense`` has the same cells as rows. Column names are the
+    stage names as they are, dots included.
     """
-    counts = od_counts(df)
     if destinations is None:
-        destinations = [r[0] for r in counts.select("to_stage").distinct().orderBy("to_stage").collect()]
+        found = counts.select("to_stage").distinct().orderBy("to_stage").limit(WIDE_MAX_COLUMNS + 1)
+        destinations = [r[0] for r in found.collect()]
+    if len(destinations) > WIDE_MAX_COLUMNS:
+        raise ValueError(f"more than {WIDE_MAX_COLUMNS} destinations do not fit as columns; use od_dense")
     wide = counts.groupBy("from_stage").pivot("to_stage", destinations).agg(F.first("tickets"))
     zero = F.lit(0).cast("bigint")
     return wide.select(
@@ -282,26 +290,24 @@ def od_page(
 ) -> DataFrame:
     """One page of the sorted pair table with each row's 0-based position.
 
-    The page is a top-k: Spark keeps the first ``(page + 1) * size`` rows
-    per partition and merges them, so the pair table is never fully sorted.
+    Positions come from the distributed sort of ``od_sort``, so a deep page
+    gathers no more rows in one task than the first.
     """
     if page < 0 or size < 1:
         raise ValueError("page must be >= 0 and size >= 1")
-    keep = (page + 1) * size
-    top = pairs.orderBy(*od_sort_keys(by, descending)).limit(keep)
-    w = Window.orderBy(*od_sort_keys(by, descending))
-    return (
-        top.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
-        .filter(F.col("position") >= page * size)
-        .select("position", "from_stage", "to_stage", "passenger_count")
-    )
+    first = page * size
+    return od_sort(pairs, by, descending).filter(F.col("position").between(first, first + size - 1))
 
 
 def od_top_pairs(pairs: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` busiest pairs by count, ties by the pair, ranked from 1."""
-    return od_page(pairs, 0, k, "passenger_count", True).select(
-        (F.col("position") + 1).alias("rank"), "from_stage", "to_stage", "passenger_count"
-    )
+    """The ``k`` busiest pairs by count, ties by the pair, ranked from 1.
+
+    Spark keeps the first ``k`` rows per partition and merges them; only
+    these ``k`` rows are then numbered.
+    """
+    keys = od_sort_keys("passenger_count", descending=True)
+    rank = F.row_number().over(Window.orderBy(*keys)).alias("rank")
+    return pairs.orderBy(*keys).limit(k).select(rank, "from_stage", "to_stage", "passenger_count")
 
 
 def od_top_destinations_per_origin(pairs: DataFrame, k: int = 3) -> DataFrame:
@@ -338,21 +344,25 @@ def od_reverse_balance(pairs: DataFrame) -> DataFrame:
 def stage_activity(df: DataFrame) -> DataFrame:
     """Boardings and alightings per stage, in tickets and passengers.
 
-    Each ticket is emitted once as a boarding at its origin and once as an
-    alighting at its destination, then one grouped aggregate sums both.
+    Tickets are summed per stage pair first. Each pair then counts once as
+    boardings at its origin and once as alightings at its destination.
     """
-    passengers_adult = F.col("etd_adult").cast("bigint")
-    passengers_child = F.col("etd_child").cast("bigint")
-    sides = df.select(
+    pairs = df.groupBy(ORIGIN, DESTINATION).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.sum(F.col("etd_adult").cast("bigint")).alias("adult"),
+        F.sum(F.col("etd_child").cast("bigint")).alias("child"),
+    )
+    sides = pairs.select(
         F.explode(
             F.array(
                 F.struct(F.col(ORIGIN).alias("stage"), F.lit(True).alias("boarding")),
                 F.struct(F.col(DESTINATION).alias("stage"), F.lit(False).alias("boarding")),
             )
         ).alias("s"),
-        passengers_adult.alias("adult"),
-        passengers_child.alias("child"),
-    ).select("s.stage", "s.boarding", "adult", "child")
+        "tickets",
+        "adult",
+        "child",
+    ).select("s.stage", "s.boarding", "tickets", "adult", "child")
     zero = F.lit(0).cast("bigint")
     on = F.col("boarding")
 
@@ -362,8 +372,8 @@ def stage_activity(df: DataFrame) -> DataFrame:
         )
 
     return sides.groupBy("stage").agg(
-        F.count(F.when(on, 1)).alias("boardings"),
-        F.count(F.when(~on, 1)).alias("alightings"),
+        F.coalesce(F.sum(F.when(on, F.col("tickets"))), zero).alias("boardings"),
+        F.coalesce(F.sum(F.when(~on, F.col("tickets"))), zero).alias("alightings"),
         people(on).alias("boarding_passengers"),
         people(~on).alias("alighting_passengers"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators import arima
-from farebox.operators.series import filled_daily_series, select_route
+from farebox.operators.series import daily_route_totals, select_route
 
 HORIZON = 30
 
@@ -21,9 +21,9 @@ def forecast_dates(series: DataFrame, key: str = "route_name", date: str = "tick
     )
 
 
-def forecast_series(filled: DataFrame, steps: int = HORIZON) -> DataFrame:
-    """Fits every route of a gap-filled ticket series and forecasts ``steps`` days with status."""
-    models = arima.fit_arima(filled, "route_name", "ticket_date", "passengers")
+def forecast_series(daily: DataFrame, steps: int = HORIZON) -> DataFrame:
+    """Fits every route of a daily ticket series, gaps filled or not, and forecasts ``steps`` days with status."""
+    models = arima.fit_arima(daily, "route_name", "ticket_date", "passengers")
     return arima.forecast_arima(models, "route_name", steps)
 
 
@@ -35,7 +35,7 @@ def forecast_passengers(clean: DataFrame, routes=None, steps: int = HORIZON) ->
     """
     if routes is not None:
         clean = select_route(clean, [routes] if isinstance(routes, str) else list(routes), "etd_route_name")
-    return forecast_series(filled_daily_series(clean), steps)
+    return forecast_series(daily_route_totals(clean), steps)
 
 
 def history_with_forecast(filled: DataFrame, forecasts: DataFrame, start=None, end=None) -> DataFrame:
@@ -74,7 +74,7 @@ def forecast_intervals(models: DataFrame, key: str = "route_name", steps: int =
     out the finite-sample factor of the first innovation, which tends to 1).
     Routes without a fit (too short or constant) get NULL bounds.
     """
-    base = forecast_arima_rows(models, key, steps)
+    base = arima.forecast_arima(models, key, steps, keep=("phi", "theta", "sigma2"))
     phi, theta, h = F.col("phi"), F.col("theta"), F.col("step").cast("double")
     c = (phi + theta) / (F.lit(1.0) - phi)
     a = F.lit(1.0) + c
@@ -92,9 +92,3 @@ def forecast_intervals(models: DataFrame, key: str = "route_name", steps: int =
         (F.col("forecast") + F.lit(Z95) * sd).alias("upper_95"),
         "status",
     )
-
-
-def forecast_arima_rows(models: DataFrame, key: str, steps: int) -> DataFrame:
-    """Forecast rows that keep the model's parameters beside them."""
-    fc = arima.forecast_arima(models, key, steps)
-    return fc.join(models.select(key, "phi", "theta", "sigma2"), key)

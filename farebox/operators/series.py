@@ -51,7 +51,7 @@ def daily_route_totals(df: DataFrame) -> DataFrame:
             F.coalesce(F.sum("child"), zero).alias("children"),
             F.coalesce(F.sum("etd_amount"), F.lit(0)).cast(TOTAL_TYPE).alias("amount"),
         )
-        .withColumn("passengers", F.col("adults") + F.col("children"))
+        .transform(daily_passengers)
     )
 
 
@@ -207,13 +207,15 @@ def series_status(filled: DataFrame, key: str = "route", date: str = "service_da
     )
 
 
-def route_data_status(filled: DataFrame, requested: DataFrame, key: str = "route_name") -> DataFrame:
-    """For requested routes, the number of series days and 'ok' or 'no_data'.
+def route_data_status(
+    daily: DataFrame, requested: DataFrame, key: str = "route_name", date: str = "ticket_date"
+) -> DataFrame:
+    """For requested routes, the days from first to last of the series and 'ok' or 'no_data'.
 
     The series side is reduced to one row per route before the join, so the
     join is between two route lists.
     """
-    days = filled.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    days = daily.groupBy(key).agg((F.datediff(F.max(date), F.min(date)) + 1).alias("_n"))
     # One row per route; many requests may name the same route.
     return requested.join(broadcast_bounded(days, days.count()), key, "left").withColumns(
         {

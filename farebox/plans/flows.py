@@ -58,7 +58,7 @@ def od_heatmap_block(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def od_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.od_wide(clean_from(spark, tables_dir))
+    return ops.od_wide(pair_counts(spark, tables_dir))
 
 
 def od_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:

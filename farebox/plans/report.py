@@ -38,7 +38,7 @@ def transit_report(
         route = choices.agg(F.min("route_name")).first()[0]
     counts = materialize(flows.od_counts(clean))
     block = flows.od_slice(counts, start_row, end_row, start_col, end_col)
-    route_series = series.select_route(series.filled_daily_series(clean), [route] if route is not None else [])
+    route_series = series.select_route(series.daily_route_totals(clean), [route] if route is not None else [])
     forecast = forecast_series(route_series, steps)
     status = series.route_data_status(
         route_series, clean.sparkSession.createDataFrame([(route,)], "route_name string")

@@ -35,10 +35,14 @@ def peak_hour_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.peak_hour_per_route(hourly_boarding_profile(spark, tables_dir))
 
 
+def route_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored daily passenger table, one row per route and observed day."""
+    return read_table(spark, tables_dir, "route_days").dropDuplicates(["route", "service_date"])
+
+
 def route_days_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored daily passenger table, one row per route and day, gaps filled with 0."""
-    days = read_table(spark, tables_dir, "route_days").dropDuplicates(["route", "service_date"])
-    return ops.fill_daily_gaps(days, "route", "service_date", "passengers")
+    """The stored daily passenger table with gaps filled with 0."""
+    return ops.fill_daily_gaps(route_days(spark, tables_dir), "route", "service_date", "passengers")
 
 
 def series_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +64,7 @@ def resolved_requests(spark: SparkSession, tables_dir: str, clean: DataFrame) ->
 def route_status_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every request, its route and whether that route has a daily series to forecast."""
     clean = report_clean(spark, tables_dir)
-    status = ops.route_data_status(ops.filled_daily_series(clean), resolved_requests(spark, tables_dir, clean))
+    status = ops.route_data_status(ops.daily_route_totals(clean), resolved_requests(spark, tables_dir, clean))
     return status.select("request_id", "route_name", "n_days", "status")
 
 

@@ -76,7 +76,7 @@ def test_wide_keeps_dotted_names(spark):
         [("1", "ST. ELMAR", "A.B"), ("2", "ST. ELMAR", "C"), ("3", "C", "A.B"), ("4", "C", "Q`R")],
         "etd_ticket_no string, etd_from_stage_name string, etd_to_stage_name string",
     )
-    wide = flows.od_wide(raw).collect()
+    wide = flows.od_wide(flows.od_counts(raw)).collect()
     assert [r.asDict() for r in wide] == [
         {"from_stage": "C", "A.B": 1, "C": 0, "Q`R": 1},
         {"from_stage": "ST. ELMAR", "A.B": 1, "C": 1, "Q`R": 0},
