@@ -77,10 +77,8 @@ def _signatures(width: int, bands: int, rows: int):
                 text, element = text[order], element[order]
                 new = np.ones(len(text), dtype=bool)
                 new[1:] = (text[1:] != text[:-1]) | (element[1:] != element[:-1])
-                at = np.flatnonzero(new)
-                times = np.diff(np.append(at, len(text)))
-                text, element = text[at], element[at]
-                signature = prob_minhash(text, element, 1.0 + np.log(times), part.num_rows, bands * rows)
+                text, element = text[new], element[new]
+                signature = prob_minhash(text, element, np.ones(len(text)), part.num_rows, bands * rows)
                 lead = SpanHash(signature.ravel())
                 begin = np.arange(0, signature.size, rows)
                 band = mix(lead(begin, begin + rows) + np.tile(np.arange(bands, dtype=np.uint64), part.num_rows))
@@ -167,9 +165,10 @@ def near_duplicates(
     a Jaccard similarity of ``similarity`` or more, directly or through
     others. ``class_id`` is the smallest id in the class, and ``leads`` marks
     the rows with it (its text's smallest key, should that id have several).
-    Signatures weight a shingle by 1 + log(occurrences). Equal word sequences
-    are one node from the start, so copies never form pairs. Texts without
-    words, null ones included, are equal to each other.
+    Signatures weight every distinct shingle the same, so they estimate the
+    similarity that is checked. Equal word sequences are one node from the
+    start, so copies never form pairs. Texts without words, null ones
+    included, are equal to each other.
     """
     texts = docs.select(F.col(id_col).alias("_id"), text_key(F.col(text_col)).alias("_key"), F.col(text_col).alias("_text"))
     id_type = texts.schema["_id"].dataType.simpleString()
