@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.bytewords import slices, utf8, word_bounds, word_hashes
-from farebox.llm.tables import learning_sample
+from farebox.llm.tables import kept
+from farebox.operators.sizing import broadcast_bounded
 
 UNKNOWN = "und"
 HIDDEN = 10
 # Longest run of letters that the network reads in one go.
 REACH = 24
-# Bounds of the learning data: documents read, and words drawn from them.
-SAMPLE_DOCS, SAMPLE_WORDS = 2000, 40_000
+# Bounds of the learning data: documents read per language, and words drawn over all languages, but never fewer of one than the last.
+SAMPLE_DOCS, SAMPLE_WORDS, LEAST_WORDS = 2000, 40_000, 10_000
 _OTHER = np.ones(256, dtype=bool)
 _OTHER[ord("a") : ord("z") + 1] = False
 _OTHER[128:] = False
@@ -153,21 +154,38 @@ def letter_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 
 def train_tagger(docs: DataFrame, learn: Column, id_col: str, text_col: str, lang_col: str) -> ByteTagger | None:
-    """A tagger learned from a bounded sample of the rows for which ``learn`` holds and the language is known."""
+    """A tagger of all languages among the rows for which ``learn`` holds, learned from a bounded sample of each.
+
+    A language with few documents is learned from all of them. The samples
+    come one at a time, so memory does not grow with the number of languages.
+    """
     known = docs.filter(learn & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sample = learning_sample(known.select(id_col, text_col, lang_col), F.col(id_col), SAMPLE_DOCS).toPandas()
-    if sample.empty:
+    ranked = known.select(id_col, text_col, lang_col, F.xxhash64(id_col, text_col).alias("_h"))
+    counts = kept(ranked.groupBy(lang_col).agg(F.count(F.lit(1)).alias("_n"), F.min("_h").alias("_least")), "language-sizes")
+    languages = sorted(row[0] for row in counts.select(lang_col).collect())
+    if not languages:
         return None
-    sample = sample.sort_values([id_col, lang_col, text_col], ignore_index=True)
-    languages = sorted(sample[lang_col].unique())
-    data, starts, sizes, text = letter_runs(pa.array(sample[text_col], pa.large_string()))
-    truth = np.searchsorted(languages, sample[lang_col].to_numpy())[text]
+    # Hashes are spread evenly, so this share of them is about SAMPLE_DOCS rows; the least one always stays.
+    chosen = (F.col("_h") / 2.0**64 + 0.5 <= SAMPLE_DOCS / F.col("_n")) | (F.col("_h") == F.col("_least"))
+    sample = kept(ranked.join(broadcast_bounded(counts, len(languages)), lang_col).filter(chosen).dropDuplicates([lang_col, "_h"]), "language-sample")
     # As many words of each language, so that common ones are not favoured.
-    rng, most = np.random.default_rng(1), SAMPLE_WORDS // len(languages)
-    drawn = [rng.permutation(np.flatnonzero(truth == k))[:most] for k in range(len(languages))]
-    pick = np.concatenate([np.resize(d, most) for d in drawn if len(d)]) if any(map(len, drawn)) else np.zeros(0, int)
+    rng, most = np.random.default_rng(1), max(LEAST_WORDS, SAMPLE_WORDS // len(languages))
+    letters, lengths, truth = [], [], []
+    for k, name in enumerate(languages):
+        texts = sample.filter(F.col(lang_col) == name).select("_h", text_col).toPandas().sort_values("_h")[text_col]
+        data, starts, sizes, _ = letter_runs(pa.array(texts, pa.large_string()))
+        if len(starts):
+            pick = np.resize(rng.permutation(len(starts))[:most], most)
+            size = sizes[pick]
+            ends = np.cumsum(size)
+            letters.append(data[np.repeat(starts[pick] + size - ends, size) + np.arange(ends[-1])])
+            lengths.append(size)
+            truth.append(np.full(most, k))
+    if not letters:
+        return None
+    size = np.concatenate(lengths)
     tagger = ByteTagger(languages)
-    tagger.learn(data, starts[pick], sizes[pick], truth[pick])
+    tagger.learn(np.concatenate(letters), np.cumsum(size) - size, size, np.concatenate(truth))
     return tagger
 
 
