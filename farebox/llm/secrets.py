@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from math import log2
 
@@ -21,7 +22,7 @@ KINDS = ("assign", "access", "hex", "named")
 
 # Assignments in source code and configuration: a dotted name, maybe quoted or with a type, and a literal or another name.
 _PAIR = re.compile(
-    r"""(?<![\w.])(?:["']?)([A-Za-z_][\w.-]{0,79})["']?(?:[ \t]*:[ \t]*[A-Za-z_][\w.]{0,39}(?=[ \t]*=))?[ \t]*(?::=|=>|[:=])(?![=:])[ \t]*(?:"([^"\n]{1,4096})"|'([^'\n]{1,4096})'|([^\s"'`,;(){}\[\]]{1,4096}))"""
+    r"""(?<![\w.])(?:["']?)([A-Za-z_][\w.-]{0,79})["']?(?:[ \t]*:[ \t]*[A-Za-z_][\w.]{0,39}(?=[ \t]*=))?[ \t]*(?::=|=>|[:=])(?![=:])[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`,;(){}\[\]]+))"""
 )
 # Parts of names that tell how likely the name holds a secret.
 SENSITIVE = {
@@ -32,6 +33,9 @@ THRESHOLD = 0.6
 _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 _DUMMY = re.compile(r"(?i)^(?:true|false|null|none|nil|yes|no|undefined|changeme|example|placeholder|x+|\*+|<.*>|\$\{.*|%.*%|https?://.*)$")
 
+# How private keys begin; they are secrets under any name.
+_PRIVATE = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY")
+
 
 def name_weight(name: str) -> float:
     """How sensitive a name is by its parts, in snake, kebab or camel case, single or two together."""
@@ -41,9 +45,11 @@ def name_weight(name: str) -> float:
 
 def literal_weight(value: str) -> float:
     """How much a literal looks like a secret: long enough, no placeholder, many different characters."""
-    if len(value) < LEAST_ASSIGNED or _DUMMY.match(value) or " " in value:
+    if _PRIVATE.match(value):
+        return 1.0
+    if len(value) < LEAST_ASSIGNED or _DUMMY.match(value):
         return 0.0
-    bits = -sum(n / len(value) * log2(n / len(value)) for n in map(value.count, set(value)))
+    bits = -sum(n / len(value) * log2(n / len(value)) for n in Counter(value).values())
     mixed = sum(any(map(test, value)) for test in (str.isdigit, str.islower, str.isupper, lambda c: not c.isalnum()))
     return min(1.0, bits / 3) * (0.7 + 0.1 * mixed)
 
@@ -53,7 +59,7 @@ def named_secrets(text: str) -> list[tuple[int, int]]:
 
     The text is read into pairs of name and literal. A name assigned to
     another passes on its literal, so the literal counts where it stands if
-    any name that it reaches is sensitive.
+    any name that it reaches is sensitive. Private keys count under any name.
     """
     literals: dict[str, tuple[int, int]] = {}
     weight: dict[tuple[int, int], float] = {}
@@ -63,7 +69,7 @@ def named_secrets(text: str) -> list[tuple[int, int]]:
         if group == 4:
             span = literals.get(pair[4], span)
         literals[name] = span
-        if found := name_weight(name):
+        if found := 1.0 if _PRIVATE.match(text, span[0]) else name_weight(name):
             weight[span] = max(weight.get(span, 0.0), found)
     return sorted(s for s, w in weight.items() if w * literal_weight(text[s[0] : s[1]]) >= THRESHOLD)
 
