@@ -35,13 +35,12 @@ class Hashes:
 
     Vectors are scaled by the longest norm and lifted to the unit sphere by
     one more component, queries to length one; the largest inner products are
-    then the smallest distances. ``near`` is the inner product, after lifting,
-    that a typical k-th neighbour has.
+    then the smallest distances.
     """
 
-    def __init__(self, dims: int, norm: float, near: float = 0.0, seed: int = 11):
+    def __init__(self, dims: int, norm: float, seed: int = 11):
         rng = np.random.default_rng(seed)
-        self.norm, self.near = norm, min(max(near, 0.0), 0.999)
+        self.norm = norm
         self.axes = [np.linalg.qr(rng.normal(size=(dims + 1, min(PROJECTIONS, dims + 1))))[0] * sqrt(dims + 1) for _ in range(TABLES)]
         self.shift = rng.uniform(-0.3, 0.3, size=(TABLES, PROJECTIONS))
 
@@ -60,23 +59,27 @@ class Hashes:
                 out[:, t] = 4 * out[:, t] + np.digitize(place, _EDGES + self.shift[t, i])
         return out
 
-    def probes(self, queries: np.ndarray, success: float) -> list[list[np.ndarray]]:
-        """Per table and query: the buckets to visit, likeliest first, until ``success`` is reached.
+    def probes(self, queries: np.ndarray, near: np.ndarray) -> list[list[np.ndarray]]:
+        """Per table and query: the buckets to visit, likeliest first, until ``SUCCESS`` is reached.
 
+        ``near`` is the inner product, after lifting, of each query with its
+        k-th neighbour; where it is not known (NaN), all buckets are visited.
         A neighbour at inner product r of a query at place p lies at r * p on
         average, with variance 1 - r**2, which gives each interval's chance.
         """
-        lifted, spread, out = self.lift(queries, query=True), sqrt(1 - self.near**2), []
+        success = np.where(np.isnan(near), np.inf, SUCCESS)
+        near = np.clip(np.nan_to_num(near), 0.0, 0.999)[:, None]
+        lifted, spread, out = self.lift(queries, query=True), np.sqrt(1 - near**2), []
         for t, axes in enumerate(self.axes):
             chance = np.ones((len(queries), 1))
             for i, place in enumerate((lifted @ axes).T):
                 edges = np.concatenate([[-1e9], _EDGES + self.shift[t, i], [1e9]])
-                each = np.diff(_normal((edges - self.near * place[:, None]) / spread), axis=1)
+                each = np.diff(_normal((edges - near * place[:, None]) / spread), axis=1)
                 chance = (chance[:, :, None] * each[:, None, :]).reshape(len(queries), -1)
             order = np.argsort(-chance, axis=1, kind="stable")
             ranked = np.take_along_axis(chance, order, axis=1)
             reached = np.cumsum(ranked, axis=1) - ranked
-            out.append([o[r < success] for o, r in zip(order, reached)])
+            out.append([o[r < s] for o, r, s in zip(order, reached, success)])
         return out
 
 
@@ -110,10 +113,12 @@ def nearest_neighbours(
     Columns: ``query_id``, ``rank`` from 1, the id, and ``score`` in double
     precision. Every other row is a candidate, ties go to the smaller id.
     Rows whose vector is unusable, or of another length than most, take no
-    part. Every row is indexed; only the typical neighbour distance is read
-    from a sample of ``SAMPLE_ROWS``. Buckets larger than ``PART_ROWS`` are
-    compared in parts. A query whose buckets hold too few candidates is
-    compared with all rows.
+    part. Every row is indexed. A first search visits the buckets that the
+    typical neighbour distance in a sample of ``SAMPLE_ROWS`` calls for, a
+    second one the further buckets that the distance found for each query
+    calls for, so queries outside dense clusters look further. Buckets larger
+    than ``PART_ROWS`` are compared in parts. A query whose first buckets hold
+    too few candidates is compared with all rows.
     """
     good = vectors.filter(usable(F.col(vector_col)))
     length = good.groupBy(F.size(vector_col).alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -136,7 +141,7 @@ def nearest_neighbours(
     hashes = Hashes(dims, norm)
     lifted = hashes.lift(sample)
     scores = np.sort(hashes.lift(sample[:200], query=True) @ lifted.T, axis=1)
-    hashes = Hashes(dims, norm, float(np.median(scores[:, -min(nearest + 1, len(sample))])))
+    typical = float(np.median(scores[:, -min(nearest + 1, len(sample))]))
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -144,11 +149,17 @@ def nearest_neighbours(
             for t in range(TABLES):
                 yield frame[["row", "id", "vector"]].assign(table=t, bucket=codes[:, t])
 
-    def probe(success: float):
+    def probe(further: bool):
         def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                for t, visits in enumerate(hashes.probes(_matrix(frame["vector"]), success) if len(frame) else []):
-                    yield frame[["row", "vector"]].assign(table=t, bucket=visits).explode("bucket").astype({"bucket": "int64"})
+            for frame in filter(len, frames):
+                asked = _matrix(frame["vector"])
+                visits = hashes.probes(asked, np.full(len(frame), typical))
+                if further:
+                    own = hashes.probes(asked, frame["score"].to_numpy(float) / (np.linalg.norm(asked, axis=1) * norm))
+                    visits = [[np.setdiff1d(o, v) for o, v in zip(*table)] for table in zip(own, visits)]
+                for t, visit in enumerate(visits):
+                    each = frame[["row", "vector"]].loc[frame.index.repeat(list(map(len, visit)))]
+                    yield each.assign(table=t, bucket=np.concatenate(visit))
 
         return ask
 
@@ -158,26 +169,26 @@ def nearest_neighbours(
         "table", "bucket", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int").alias("part"), "row", "id", "vector"
     )
 
-    def search(asking: DataFrame, success: float) -> DataFrame:
+    def search(asking: DataFrame, further: bool) -> DataFrame:
         visits = (
-            asking.select("row", "vector")
-            .mapInPandas(probe(success), "row bigint, vector array<double>, table int, bucket bigint")
+            asking.mapInPandas(probe(further), "row bigint, vector array<double>, table int, bucket bigint")
             .join(F.broadcast(sizes), ["table", "bucket"])
             .select("table", "bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "row", "vector")
         )
         keys = ["table", "bucket", "part"]
-        each = visits.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInPandas(
+        return visits.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInPandas(
             lambda asks, has: best(asks, has, nearest), f"query bigint, found array<struct<far: double, id: {id_type}, row: bigint>>"
         )
-        merged = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, nearest)
-        return kept(each.groupBy("query").agg(merged.alias("found")), "neighbours")
+
+    def merged(each: DataFrame) -> DataFrame:
+        closest = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, nearest)
+        return kept(each.groupBy("query").agg(closest.alias("found")), "neighbours")
 
     asking = rows.filter("asks")
-    found = search(asking, SUCCESS)
-    enough = found.filter(F.size("found") >= min(nearest, total - 1)).select(F.col("query").alias("row"))
-    short = kept(asking.join(enough, "row", "left_anti"), "short-queries")
-    if not short.isEmpty():
-        found = found.join(short, F.col("query") == F.col("row"), "left_anti").unionByName(search(short, 1.1))
+    found = merged(search(asking.select("row", "vector"), False))
+    last = found.filter(F.size("found") >= min(nearest, total - 1)).select("query", (-F.element_at("found", -1)["far"]).alias("score"))
+    again = asking.join(last, F.col("query") == F.col("row"), "left").select("row", "vector", "score")
+    found = merged(found.unionByName(search(again, True)))
     return (
         found.join(asking.select("row", F.col("id").alias("query_id")), F.col("query") == F.col("row"))
         .select("query_id", F.posexplode("found").alias("rank", "hit"))
