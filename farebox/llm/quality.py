@@ -38,8 +38,9 @@ class CompressionScorer:
 
     @staticmethod
     def _dictionary(texts: list[bytes]) -> bytes:
-        """Blocks of the texts in turn, until the dictionary is full; the compressor finds matches anywhere in it."""
-        blocks = [t[lo : lo + BLOCK_BYTES] for lo in range(0, max(map(len, texts), default=0), BLOCK_BYTES) for t in texts if len(t) > lo]
+        """Blocks drawn from all places of all texts, until the dictionary is full; the compressor finds matches anywhere in it."""
+        blocks = [t[lo : lo + BLOCK_BYTES] for t in texts for lo in range(0, len(t), BLOCK_BYTES)]
+        blocks = [blocks[i] for i in np.random.default_rng(6).permutation(len(blocks))]
         size = np.cumsum([len(b) for b in blocks])
         return b"\n".join(blocks[: int(np.searchsorted(size, DICTIONARY_BYTES)) + 1])
 
