@@ -73,7 +73,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .groupBy("_id", "_key")
         .agg(
             F.sum((first & (F.coalesce("_p", F.lit(0)) == 0)).cast("int")).alias("_copies"),
-            F.coalesce(F.sum(F.least(F.size("_group"), F.lit(TOGETHER))), F.lit(0)).alias("_runs"),
+            F.sum(F.when(F.col("_group").isNull(), 0).otherwise(F.least(F.size("_group"), F.lit(TOGETHER)))).alias("_runs"),
             F.array(
                 *[F.sum(F.when(first, half).otherwise(0)) for name in whole for half in (_modulo(F.col(name)), F.shiftrightunsigned(name, BITS))]
             ).alias("_exact"),
