@@ -21,8 +21,9 @@ LEAST_ASSIGNED = 8
 KINDS = ("assign", "access", "hex", "named")
 
 # Assignments in source code and configuration: a dotted name, maybe quoted or with a type, and a literal or another name.
+# A name starts only where no other could reach, and nothing read is given back, so long names and lines take linear time.
 _PAIR = re.compile(
-    r"""(?<![\w.])(?:["']?)([A-Za-z_][\w.-]{0,79})["']?(?:[ \t]*:[ \t]*[A-Za-z_][\w.]{0,39}(?=[ \t]*=))?[ \t]*(?::=|=>|[:=])(?![=:])[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`,;(){}\[\]]+))"""
+    r"""(?<![\w.-])[\d.-]*+["']?([A-Za-z_][\w.-]*+)["']?(?:[ \t]*+:[ \t]*+[A-Za-z_][\w.]*+(?=[ \t]*+=))?[ \t]*+(?::=|=>|[:=])(?![=:])[ \t]*+(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`,;(){}\[\]]+))"""
 )
 # Parts of names that tell how likely the name holds a secret.
 SENSITIVE = {
