@@ -216,13 +216,8 @@ def trip_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def route_capacity_km(df: DataFrame, seats: float = SEATS) -> DataFrame:
-    """Capacity-kilometres per bus trip from the length of its route, however many tickets it sold.
-
-    Route number and length are those on most of the trip's tickets, each
-    chosen on its own; ties go to the larger value, and NULLs and negative
-    lengths don't count.
-    """
+def _trip_capacity(df: DataFrame, seats: float, *sums: Column) -> DataFrame:
+    """Bus trips with route number, length and capacity, and ``sums`` over their tickets."""
 
     def usual(value: Column) -> Column:
         # The deterministic mode takes the smallest of equally frequent values.
@@ -232,11 +227,47 @@ def route_capacity_km(df: DataFrame, seats: float = SEATS) -> DataFrame:
     return (
         df.filter(F.col("etd_waybill_no").isNotNull() & F.col("etd_trip_no").isNotNull())
         .groupBy(F.col("etd_waybill_no").alias("waybill_no"), F.col("etd_trip_no").alias("trip_no"))
-        .agg(usual(F.col("etd_route_no")).alias("route_no"), usual(F.when(kms >= 0, kms)).alias("route_kms"))
+        .agg(usual(F.col("etd_route_no")).alias("route_no"), usual(F.when(kms >= 0, kms)).alias("route_kms"), *sums)
         .withColumn("capacity_km", F.col("route_kms") * F.lit(float(seats)))
     )
 
 
+def route_capacity_km(df: DataFrame, seats: float = SEATS) -> DataFrame:
+    """Capacity-kilometres per bus trip from the length of its route, however many tickets it sold.
+
+    Route number and length are those on most of the trip's tickets, each
+    chosen on its own; ties go to the larger value, and NULLs and negative
+    lengths don't count.
+    """
+    return _trip_capacity(df, seats)
+
+
+def occupancy_by_route(df: DataFrame, seats: float = SEATS) -> DataFrame:
+    """Seat occupancy and fare per passenger-kilometre of each route, from head counts and distances travelled.
+
+    A ticket carries its adults and children over its distance and belongs to
+    its trip's route, whatever route it names. Capacity is counted once a
+    trip; trips of unknown length are left out with their tickets. One
+    aggregate by trip finds capacity and passengers together, so tickets are
+    never joined back to trips.
+    """
+    heads = (F.col("etd_adult").cast("bigint") + F.col("etd_child").cast("bigint")).cast("decimal(11,0)")
+    travelled = heads * F.col("etd_kms")
+    paid = F.when(travelled.isNotNull(), F.col("etd_amount"))
+    trips = _trip_capacity(df, seats, F.sum(travelled).alias("_travelled"), F.sum(paid).alias("_paid")).filter("capacity_km is not null")
+    sums = trips.groupBy("route_no").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.coalesce(F.sum("_travelled"), F.lit(0)).cast("double").alias("passenger_km"),
+        F.sum("capacity_km").alias("capacity_km"),
+        F.coalesce(F.sum("_paid"), F.lit(0)).cast(TOTAL_TYPE).alias("amount"),
+    )
+
+    def per(total: str, unit: str) -> Column:
+        return F.when(F.col(unit) > 0, F.col(total).cast("double") / F.col(unit)).otherwise(0.0)
+
+    return sums.withColumns({"load_factor": per("passenger_km", "capacity_km"), "fare_per_km": per("amount", "passenger_km")})
+
+
 def card_usage(df: DataFrame) -> DataFrame:
     """Per smart card: tickets, distinct routes, spend and first and last service date."""
     date = lenient_date("etd_ticket_date")

@@ -10,6 +10,7 @@ from farebox.functions.parse import lenient_date, valid_time
 from farebox.operators import flows as ops
 from farebox.plans.common import clean_from, materialize
 from farebox.plans.duck import as_date, with_clean
+from farebox.sources.releases import publish
 from farebox.sources.sinks import export_od_json, write_od_pairs
 from farebox.sources.tables import read_table
 
@@ -37,12 +38,11 @@ def pairs_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def od_pairs_export(spark: SparkSession, tables_dir: str, to: str | None = None) -> DataFrame:
     """Builds the pair table, stores it as Parquet and as JSON records for a browser table.
 
-    With ``to`` the tables of that folder are replaced.
+    With ``to`` both become the current release in that folder, at the same moment.
     """
     pairs = materialize(pairs_table(spark, tables_dir))
-    out = to or run_dir(spark, "od_pairs_export")
-    write_od_pairs(pairs, f"{out}/od_pairs")
-    export_od_json(pairs, f"{out}/od_pairs_json")
+    tables = {"od_pairs": lambda folder: write_od_pairs(pairs, folder), "od_pairs_json": lambda folder: export_od_json(pairs, folder)}
+    publish(spark, to or run_dir(spark, "od_pairs_export"), tables)
     return pairs
 
 

@@ -46,6 +46,11 @@ def route_capacity_km(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.route_capacity_km(clean_from(spark, tables_dir))
 
 
+def occupancy_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full the buses of each route are, and what passengers pay per kilometre."""
+    return ops.occupancy_by_route(clean_from(spark, tables_dir))
+
+
 def card_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.card_usage(clean_from(spark, tables_dir))
 
@@ -173,6 +178,25 @@ LEFT JOIN best_no USING (waybill_no, trip_no) LEFT JOIN best_len USING (waybill_
 """
 )
 
+# Seat occupancy and fare per passenger-kilometre of each route.
+OCCUPANCY_BY_ROUTE_SQL = (
+    ROUTE_CAPACITY_KM_SQL.replace("SELECT waybill_no, trip_no, best_no.m[2]", ", trips AS (SELECT waybill_no, trip_no, best_no.m[2]")
+    + """
+), carried AS (
+  SELECT etd_waybill_no AS waybill_no, etd_trip_no AS trip_no,
+         sum((etd_adult::BIGINT + etd_child) * etd_kms::DOUBLE) AS km, sum(etd_amount) AS amount
+  FROM clean WHERE etd_adult IS NOT NULL AND etd_child IS NOT NULL AND etd_kms IS NOT NULL GROUP BY ALL
+), sums AS (
+  SELECT route_no, count(*)::BIGINT AS trips, coalesce(sum(km), 0) AS passenger_km, sum(capacity_km) AS capacity_km,
+         coalesce(sum(amount), 0)::DECIMAL(28,4) AS amount
+  FROM trips LEFT JOIN carried USING (waybill_no, trip_no) WHERE capacity_km IS NOT NULL GROUP BY 1
+)
+SELECT *, CASE WHEN capacity_km > 0 THEN passenger_km / capacity_km ELSE 0 END AS load_factor,
+       CASE WHEN passenger_km > 0 THEN amount::DOUBLE / passenger_km ELSE 0 END AS fare_per_km
+FROM sums
+"""
+)
+
 # Usage per smart card.
 CARD_USAGE_SQL = with_clean(
     f"""
