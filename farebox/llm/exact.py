@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.tables import kept
+from farebox.llm.tables import column, kept, whole_row
 from farebox.operators.sizing import broadcast_bounded
 
 PREFIX_CHARS = 128
@@ -31,8 +31,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Spark joins by shuffle). ``keep_id`` is the smallest id; null ids lose
     to any other, and a group of null ids alone keeps null.
     """
-    text = normalised(F.col(text_col))
-    rows = docs.select(F.col(id_col).alias("_id"), text.alias("_text")).select(
+    text = normalised(column(text_col))
+    rows = docs.select(column(id_col).alias("_id"), text.alias("_text")).select(
         "_id", "_text", F.length("_text").alias("_len"), F.xxhash64(F.substring("_text", 1, PREFIX_CHARS)).alias("_prefix")
     )
     prefixes = kept(rows.groupBy("_len", "_prefix").agg(F.count(F.lit(1)).alias("_n")), "exact-prefixes")
@@ -84,15 +84,10 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Texts in no group pass straight through; only rows of a group are
     matched with the one that stays.
     """
-    columns = docs.columns
     groups = kept(duplicate_groups(docs, id_col, text_col), "exact-groups")
-    marked = docs.withColumn("_digest", text_digest(F.col(text_col))).join(
-        broadcast_bounded(groups, groups.count()).withColumnsRenamed(
-            {"digest": "_of", "keep_id": "_keep", "group_size": "_size"}
-        ),
-        F.col("_digest") == F.col("_of"),
-        "left",
+    marked = docs.select(whole_row(docs).alias("_row"), column(id_col).alias("_id"), text_digest(column(text_col)).alias("_digest")).join(
+        broadcast_bounded(groups, groups.count()), F.col("_digest") == F.col("digest"), "left"
     )
-    single = marked.filter(F.col("_of").isNull()).select(*columns)
-    stays = marked.filter(F.col("_of").isNotNull() & F.col(id_col).eqNullSafe(F.col("_keep")))
-    return single.unionByName(stays.dropDuplicates(["_digest"]).select(*columns))
+    single = marked.filter(F.col("digest").isNull()).select("_row.*")
+    stays = marked.filter(F.col("digest").isNotNull() & F.col("_id").eqNullSafe(F.col("keep_id")))
+    return single.unionByName(stays.dropDuplicates(["_digest"]).select("_row.*"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from farebox.llm.tables import kept
+from farebox.llm.tables import column, kept, row_key, whole_row
 from farebox.operators.sizing import broadcast_bounded
 
 GOLDEN = 0.6180339887498949
@@ -167,10 +167,9 @@ def mix_sources(
     taken meet the target to within one word. Documents without words take
     part with 0. The same input gives the same mix.
     """
-    row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
     sized = kept(
         docs.select(
-            F.col(id_col), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), row.alias("row")
+            column(id_col), column(source_col).alias("source"), word_count(column(text_col)).alias("size"), row_key(docs).alias("row")
         ),
         "mix-sizes",
     )
@@ -213,12 +212,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     half of its words are taken, which touches at most two documents of a
     source. Rows repeated in full share what was taken of all of them.
     """
-    columns = docs.columns
     plan = mix_sources(docs, **options).withColumn("_times", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int"))
-    times = plan.filter("_times > 0").groupBy(F.col("row").alias("_row")).agg(F.max("_times").alias("_times"))
+    times = plan.filter("_times > 0").groupBy(F.col("row").alias("_of")).agg(F.max("_times").alias("_times"))
     return (
-        docs.withColumn("_key", F.xxhash64(*[F.col(f"`{c}`") for c in columns]))
-        .join(times, F.col("_key") == F.col("_row"))
+        docs.select(whole_row(docs).alias("_row"), row_key(docs).alias("_key"))
+        .join(times, F.col("_key") == F.col("_of"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .select(*columns)
+        .select("_row.*")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.bytewords import SpanHash, mix, slices, utf8, word_bounds, word_hashes
 from farebox.llm.components import components
-from farebox.llm.tables import kept, text_key
+from farebox.llm.tables import column, kept, text_key, whole_row
 from farebox.operators.sizing import broadcast_bounded
 
 SHINGLE = 5
@@ -97,40 +97,129 @@ def _signatures(width: int, bands: int, rows: int):
     return scan
 
 
+def _sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every distinct shingle of each text, by text."""
+    text, element, _ = shingles(column, width)
+    order = np.lexsort((element, text))
+    text, element = text[order], element[order]
+    new = np.append(True, (text[1:] != text[:-1]) | (element[1:] != element[:-1]))[: len(text)]
+    return text[new], element[new]
+
+
+def _telling(size: np.ndarray, similarity: float) -> np.ndarray:
+    """How many of its first shingles, in an order common to all texts, a text shares at least one of with any similar one."""
+    return size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+
+
 def linked(members: pd.DataFrame, similarity: float, width: int = SHINGLE) -> pd.DataFrame:
     """Links that connect all members of one group that are similar, directly or through others.
 
-    A member is compared with all that are not yet connected to it, at once.
-    Members of what becomes the largest component need no turn of their own
-    once all others have had theirs, and no pair is listed more than needed.
+    A member is compared with those that share one of its rarest shingles
+    and are not yet connected to it, at once. Similar texts always do, while
+    texts that only follow one template never meet. Members of what becomes
+    the largest component need no turn of their own once all others have had
+    theirs, and no pair is listed more than needed.
     """
-    text, element, _ = shingles(pa.array(members["_text"], pa.large_string()), width)
-    codes = np.unique(element, return_inverse=True)[1]
+    text, element = _sets(pa.array(members["_text"], pa.large_string()), width)
+    _, codes, often = np.unique(element, return_inverse=True, return_counts=True)
+    place = np.empty(len(often), dtype=np.int64)
+    place[np.argsort(often, kind="stable")] = np.arange(len(often))
+    codes = place[codes]
     order = np.lexsort((codes, text))
     text, codes = text[order], codes[order]
-    new = np.append(True, (text[1:] != text[:-1]) | (codes[1:] != codes[:-1]))
-    text, codes = text[new], codes[new]
     size = np.bincount(text, minlength=len(members))
     at = np.append(0, np.cumsum(size))
+    telling = np.arange(len(text)) - at[text] < _telling(size, similarity)[text]
+    by_code = np.argsort(codes[telling], kind="stable")
+    holders = text[telling][by_code]
+    first = np.searchsorted(codes[telling][by_code], np.arange(len(often) + 1))
     nodes, side = members["content"].to_numpy(), members["side"].to_numpy()
-    root, links, waiting = np.arange(len(members)), [], np.ones(len(members), dtype=bool)
-    mark = np.zeros(int(codes.max()) + 1, dtype=np.int64)
+    root, links = np.arange(len(members)), []
+    waiting = np.zeros(len(members), dtype=bool)
+    waiting[text[telling & (np.diff(first)[codes] > 1)]] = True
+    mark = np.zeros(len(often), dtype=bool)
     # Texts whose shingles are common in the group come first: most others link to them.
-    common = np.add.reduceat(np.bincount(codes)[codes], at[:-1]) / size
+    common = np.add.reduceat(np.sort(often)[codes], at[:-1]) / size
+
+    def ranges(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+        return np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+
     while (turn := waiting & (root != np.bincount(root).argmax())).any():
         i = int(np.where(turn, common, -1).argmax())
         waiting[i] = False
-        mark[codes[at[i] : at[i + 1]]] = 1
-        both = np.add.reduceat(mark[codes], at[:-1])
-        mark[codes[at[i] : at[i + 1]]] = 0
-        alike = (both >= similarity * (size + size[i] - both) - 1e-9) & ((side != side[i]) | (side == 2))
-        for j in np.flatnonzero(alike):
+        own = codes[at[i] : at[i + 1]]
+        asked = own[: np.count_nonzero(telling[at[i] : at[i + 1]])]
+        met = np.unique(holders[ranges(first[asked], first[asked + 1] - first[asked])])
+        met = met[(root[met] != root[i]) & ((side[met] != side[i]) | (side[met] == 2))]
+        if not len(met):
+            continue
+        mark[own] = True
+        both = np.add.reduceat(mark[codes[ranges(at[met], size[met])]].astype(np.int64), np.cumsum(size[met]) - size[met])
+        mark[own] = False
+        for j in met[both >= similarity * (size[met] + size[i] - both) - 1e-9]:
             if root[j] != root[i]:
                 links.append((nodes[i], nodes[j]))
                 root[root == root[j]] = root[i]
     return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
+def _elements(width: int):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "_text"):
+                text, element = _sets(part.column("_text"), width)
+                rows = pa.array(text)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("cluster").take(rows), part.column("content").take(rows), pa.array(element.view(np.int64))],
+                    names=["cluster", "content", "element"],
+                )
+
+    return scan
+
+
+def _found(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """One text for each row of ``members``, with its columns."""
+    return texts.join(
+        broadcast_bounded(members.withColumnsRenamed({"_id": "_i", "_key": "_k"}), members.count()),
+        F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_key") == F.col("_k")),
+    ).dropDuplicates(["content"])
+
+
+def split_clusters(texts: DataFrame, members: DataFrame, similarity: float, width: int = SHINGLE) -> DataFrame:
+    """``members`` with clusters too large for one task split where no similar texts can be.
+
+    Similar texts share one of their rarest shingles, counted over the
+    cluster. Clusters are cut to what hangs together by those, so the many
+    texts of one template, alike only in what all of them say, fall apart
+    before any is compared. The work grows with the shingles in question.
+    """
+    large = members.groupBy(F.col("cluster").alias("_c")).agg(F.sum("shingles").alias("_total")).filter(F.col("_total") > BLOCK_SHINGLES).select("_c")
+    large = kept(large, "large-clusters")
+    if large.isEmpty():
+        return members
+    asked = members.join(F.broadcast(large), F.col("cluster") == F.col("_c")).drop("_c")
+    elements = kept(
+        _found(texts, asked).select("cluster", "content", "_text").mapInArrow(_elements(width), "cluster bigint, content bigint, element bigint"), "elements"
+    )
+    often = elements.groupBy("cluster", "element").agg(F.count(F.lit(1)).alias("n"))
+    size = F.size("_all")
+    rarest = F.slice(F.array_sort("_all"), 1, size - F.ceil(F.lit(similarity) * size - 1e-9).cast("int") + 1)
+    telling = (
+        elements.join(often, ["cluster", "element"])
+        .groupBy("cluster", "content")
+        .agg(F.collect_list(F.struct("n", "element")).alias("_all"))
+        .select("cluster", "content", F.explode(rarest).alias("_rare"))
+        .filter("_rare.n > 1")
+        .select("cluster", "content", "_rare.element")
+    )
+    telling = kept(telling, "telling")
+    first = telling.groupBy("cluster", "element").agg(F.min("content").alias("a"))
+    parts = components(telling.join(first, ["cluster", "element"]).select("a", F.col("content").alias("b")))
+    split = asked.drop("cluster").join(parts, F.col("content") == F.col("node")).withColumn("cluster", F.col("root"))
+    rest = members.join(F.broadcast(large), F.col("cluster") == F.col("_c"), "left_anti")
+    return kept(rest.unionByName(split.select(*members.columns)), "split-members")
+
+
 def similar_links(texts: DataFrame, members: DataFrame, similarity: float, width: int = SHINGLE) -> DataFrame:
     """Links ``(a, b)`` between the members of each candidate cluster, checked on their whole texts.
 
@@ -139,12 +228,9 @@ def similar_links(texts: DataFrame, members: DataFrame, similarity: float, width
     """
     blocks = members.groupBy(F.col("cluster").alias("_c")).agg(F.ceil(F.sum("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     dealt = members.join(blocks, F.col("cluster") == F.col("_c")).withColumn("_own", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int"))
-    found = texts.join(
-        broadcast_bounded(dealt.withColumnsRenamed({"_id": "_i", "_key": "_k"}), members.count()),
-        F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_key") == F.col("_k")),
-    ).dropDuplicates(["content"])
     pairs = (
-        found.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        _found(texts, dealt)
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("_low", F.least("_own", "_other"))
         .withColumn("_high", F.greatest("_own", "_other"))
         .withColumn("side", F.when(F.col("_own") == F.col("_other"), 2).otherwise((F.col("_own") > F.col("_other")).cast("int")))
@@ -170,7 +256,7 @@ def near_duplicates(
     start, so copies never form pairs. Texts without words, null ones
     included, are equal to each other.
     """
-    texts = docs.select(F.col(id_col).alias("_id"), text_key(F.col(text_col)).alias("_key"), F.col(text_col).alias("_text"))
+    texts = docs.select(column(id_col).alias("_id"), text_key(column(text_col)).alias("_key"), column(text_col).alias("_text"))
     id_type = texts.schema["_id"].dataType.simpleString()
     schema = f"_id {id_type}, _key bigint, shingles bigint, content bigint, bands array<bigint>"
     signed = kept(texts.mapInArrow(_signatures(width, BANDS, ROWS), schema), "signatures")
@@ -181,7 +267,7 @@ def near_duplicates(
     members = kept(
         near.join(nodes, F.col("node") == F.col("content")).select(F.col("root").alias("cluster"), "content", "at.*"), "near-members"
     )
-    classes = components(similar_links(texts, members, similarity, width))
+    classes = components(similar_links(texts, split_clusters(texts, members, similarity, width), similarity, width))
     labelled = signed.join(classes, F.col("content") == F.col("node"), "left").select(
         "_id", "_key", F.coalesce("root", "content").alias("_class")
     )
@@ -200,11 +286,10 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that lead their class of near duplicates, with all their columns; of equal rows, one."""
-    columns = docs.columns
     found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
-    gone = kept(found.filter("class_size > 1").select(F.col(id_col).alias("_i"), F.col("_key").alias("_k"), F.col("leads").alias("_leads")).distinct(), "near-rows")
-    marked = docs.withColumn("_key", text_key(F.col(text_col))).join(
-        broadcast_bounded(gone, gone.count()), F.col(id_col).eqNullSafe(F.col("_i")) & (F.col("_key") == F.col("_k")), "left"
+    gone = kept(found.filter("class_size > 1").select(column(id_col).alias("_i"), F.col("_key").alias("_k"), F.col("leads").alias("_leads")).distinct(), "near-rows")
+    marked = docs.select(whole_row(docs).alias("_row"), column(id_col).alias("_id"), text_key(column(text_col)).alias("_key")).join(
+        broadcast_bounded(gone, gone.count()), F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_key") == F.col("_k")), "left"
     )
-    alone = marked.filter(F.col("_k").isNull()).select(*columns)
-    return alone.unionByName(marked.filter("_leads").dropDuplicates([id_col, "_key"]).select(*columns))
+    alone = marked.filter(F.col("_k").isNull()).select("_row.*")
+    return alone.unionByName(marked.filter("_leads").dropDuplicates(["_id", "_key"]).select("_row.*"))

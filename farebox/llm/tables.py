@@ -28,6 +28,22 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, dots included."""
+    return F.col(f"`{name}`")
+
+
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` as one, which keeps their names apart from any others."""
+    return F.struct(*map(column, df.columns))
+
+
+def row_key(df: DataFrame) -> Column:
+    """A 64-bit key of all columns of a row; maps, which Spark doesn't hash, count as their JSON text."""
+    hashable = [F.to_json(F.struct(column(f.name))) if "map<" in f.dataType.simpleString() else column(f.name) for f in df.schema]
+    return F.xxhash64(*hashable)
+
+
 def learning_sample(rows: DataFrame, order: Column, most: int) -> DataFrame:
     """At most about ``most`` rows of ``rows``: those with the smallest hash of ``order``.
 
