@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.config import run_dir
 from farebox.operators.clean import clean_tickets
+from farebox.sources.sinks import materialize
 from farebox.sources.tables import read_raw_tickets
 
 
@@ -39,14 +39,3 @@ def report_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     column) and before the checkpoint, so only these columns are written.
     """
     return materialize(clean_from(spark, tables_dir).select(*REPORT_COLUMNS))
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` once as Parquet to the shared folder and reads it back.
-
-    Later reads start from these files and prune their columns, so a lost
-    executor costs a re-read, not a re-run of the scan and shuffles behind them.
-    """
-    path = run_dir(df.sparkSession, "materialized")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.config import run_dir
+from farebox.operators import network
 from farebox.operators import stages as ops
 from farebox.plans.common import clean_from, materialize
 from farebox.plans.duck import with_clean
@@ -23,6 +24,11 @@ def resolve_stage_names(spark: SparkSession, tables_dir: str, to: str | None = N
     return ops.resolve_stage_names(clean, read_release(spark, path, "stage_master"))
 
 
+def fewest_changes(spark: SparkSession, tables_dir: str, start: str | None = None) -> DataFrame:
+    """The fewest changes of route from ``start``, by default the busiest origin, to every stage."""
+    return network.fewest_changes(materialize(network.served_stages(clean_from(spark, tables_dir))), start)
+
+
 def _resolved(column: str) -> str:
     for end in ops.ENDS:
         if column == f"etd_{end}_stage_name":

@@ -1,10 +1,12 @@
-"""Writers for the clean table, the pair table and its browser export."""
+"""Writers for the clean table, the pair table and its browser export, and for results that are read again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.config import run_dir
+
 
 def write_clean_tickets(df: DataFrame, path: str, fmt: str = "csv", partition_by: str | None = None) -> None:
     """Writes the clean rows as a headed CSV dataset (or Parquet), replacing any earlier one.
@@ -56,3 +58,14 @@ def export_od_json(pairs: DataFrame, path: str) -> None:
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Writes rejected raw rows with their reason, partitioned by reason."""
     rejected.write.mode("overwrite").partitionBy("reject_reason").parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once as Parquet to the shared folder and reads it back.
+
+    Later reads start from these files and prune their columns, so a lost
+    executor costs a re-read, not a re-run of the scan and shuffles behind them.
+    """
+    path = run_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
