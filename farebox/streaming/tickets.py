@@ -13,9 +13,9 @@ writes its partial sums under its own batch id, overwriting that folder,
 so a replayed batch rewrites the same rows and the totals, which are the
 sums over all batch folders, never count a row twice. The checkpoint
 folder records progress; restarting with it resumes after the last
-committed batch. ``compact_partials`` folds the batch folders into a
-versioned snapshot now and then, so reads stay cheap however many batches
-have run.
+committed batch. After each batch ``compact_partials`` folds its sums into a
+versioned table with one row per key, so readers always find current totals,
+however many batches have run.
 """
 
 from __future__ import annotations
@@ -95,12 +95,15 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
 
 
 def stream_partials(
-    raw: DataFrame, out: str, checkpoint: str, partial: Callable[[DataFrame], DataFrame]
+    raw: DataFrame, out: str, checkpoint: str, partial: Callable[[DataFrame], DataFrame],
+    after_batch: Callable[[], object] | None = None,
 ) -> None:
-    """Cleans the stream and stores ``partial(clean rows of the batch)`` per batch."""
+    """Cleans the stream and stores ``partial(clean rows of the batch)`` per batch, then calls ``after_batch``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(partial(batch), out, batch_id)
+        if after_batch:
+            after_batch()
 
     run_available(clean_ticket_stream(raw), checkpoint, handle)
 
@@ -256,3 +259,9 @@ def fold_daily(partials: DataFrame) -> DataFrame:
         F.sum("children").cast("bigint").alias("children"),
         F.sum("amount").cast(TOTAL_TYPE).alias("amount"),
     )
+
+
+def fold_totals(partials: DataFrame) -> DataFrame:
+    return partials.agg(
+        F.sum("total_amount").cast(TOTAL_TYPE).alias("total_amount"), F.sum("total_kms").cast(TOTAL_TYPE).alias("total_kms")
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from farebox.operators.clean import clean_tickets
 from farebox.operators.series import daily_route_totals
+from farebox.sources import stores
 from farebox.sources.tables import read_raw_tickets
 from farebox.streaming import tickets as st
 
@@ -135,3 +136,22 @@ def test_compaction_keeps_totals(spark, split_export):
     cols = want.columns
     assert rows_of([r.asDict() for r in got.collect()], cols) == rows_of([r.asDict() for r in want.collect()], cols)
     assert parts.count() == got.count()
+
+
+def test_each_batch_brings_the_table_up_to_date(spark, sf0001, tmp_path):
+    """The stored table equals the batch result of all files read so far, after every batch."""
+    files = str(tmp_path / "files")
+    spark.read.parquet(f"{sf0001}/tickets.parquet").repartition(3).write.parquet(files)
+    raw = st.read_ticket_stream(spark, files, files_per_batch=1)
+    parts, table = str(tmp_path / "parts"), str(tmp_path / "table")
+    sums = []
+
+    def fold():
+        version = st.compact_partials(spark, parts, table, st.OD_PARTIAL_SCHEMA, st.fold_od)
+        rows = stores.read_current(spark, table, st.OD_PARTIAL_SCHEMA)
+        assert rows.count() == rows.select("from_stage", "to_stage").distinct().count()
+        sums.append((version, rows.agg(F.sum("tickets")).first()[0]))
+
+    st.stream_partials(raw, parts, str(tmp_path / "checkpoint"), st.od_partial, fold)
+    assert [version for version, _ in sums] == [0, 1, 2]
+    assert sums[0][1] < sums[1][1] < sums[2][1] == clean_tickets(spark.read.parquet(files)).filter("etd_ticket_no is not null").count()
