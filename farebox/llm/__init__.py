@@ -2,6 +2,7 @@
 
 Each module holds one operator as plain ``DataFrame -> DataFrame`` functions:
 ``mixing``, ``substrings``, ``neardup``, ``neighbours``, ``packing``,
-``language``, ``quality``, ``toxicity``, ``secrets`` and ``exact``.
+``language``, ``quality``, ``toxicity``, ``secrets``, ``exact``,
+``fingerprints``, ``conversations`` and ``periods``.
 ``jobs`` applies them to the tables of a folder.
 """
