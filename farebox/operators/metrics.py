@@ -12,6 +12,9 @@ so each group costs one pass with map-side partial aggregation.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -268,6 +271,34 @@ def occupancy_by_route(df: DataFrame, seats: float = SEATS) -> DataFrame:
     return sums.withColumns({"load_factor": per("passenger_km", "capacity_km"), "fare_per_km": per("amount", "passenger_km")})
 
 
+def fare_shortfalls(df: DataFrame) -> DataFrame:
+    """How much less each conductor's tickets brought in than the usual fare for the same ride.
+
+    Tickets are alike if route, both stages, bus type, ticket name and head
+    counts are equal. Their usual fare is the one most of them carry, the
+    lowest on a tie. Tickets above it offset nothing. Tickets are counted per
+    conductor and fare first, so a ride that very many take is a few rows
+    when its usual fare is found and joined back.
+    """
+    ride = ["etd_route_no", "etd_from_stage_name", "etd_to_stage_name", "etd_bus_type_name", "etd_ticket_name", "etd_adult", "etd_child"]
+    used = df.dropna(subset=["etd_route_no", "etd_adult", "etd_child", "etd_amount", "etd_ticket_name"])
+    sold = used.groupBy(*ride, "etd_cond_no", "etd_amount").agg(F.count(F.lit(1)).alias("_n"))
+    fares = sold.groupBy(*ride, "etd_amount").agg(F.sum("_n").alias("_n"))
+    usual = fares.groupBy(*ride).agg(F.min(F.struct((-F.col("_n")).alias("few"), "etd_amount"))["etd_amount"].alias("_usual"))
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"u.{c}")) for c in ride]
+    short = F.col("_usual") > F.col("etd_amount")
+    return (
+        sold.alias("s")
+        .join(usual.alias("u"), reduce(and_, same))
+        .groupBy(F.col("s.etd_cond_no").alias("cond_no"))
+        .agg(
+            F.sum("_n").alias("tickets"),
+            F.sum(F.when(short, F.col("_n")).otherwise(0)).alias("short_tickets"),
+            F.sum(F.when(short, (F.col("_usual") - F.col("etd_amount")) * F.col("_n")).otherwise(0)).cast(TOTAL_TYPE).alias("shortfall"),
+        )
+    )
+
+
 def card_usage(df: DataFrame) -> DataFrame:
     """Per smart card: tickets, distinct routes, spend and first and last service date."""
     date = lenient_date("etd_ticket_date")

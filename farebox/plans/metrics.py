@@ -51,6 +51,11 @@ def occupancy_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.occupancy_by_route(clean_from(spark, tables_dir))
 
 
+def fare_shortfalls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue control: tickets sold below the usual fare, per conductor."""
+    return ops.fare_shortfalls(clean_from(spark, tables_dir))
+
+
 def card_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.card_usage(clean_from(spark, tables_dir))
 
@@ -197,6 +202,24 @@ FROM sums
 """
 )
 
+# Tickets below the usual fare of their ride, per conductor.
+FARE_SHORTFALLS_SQL = with_clean(
+    """
+, used AS (
+  SELECT etd_cond_no AS cond_no, etd_amount AS fare,
+         (etd_route_no, etd_from_stage_name, etd_to_stage_name, coalesce('=' || etd_bus_type_name, ''), etd_ticket_name, etd_adult, etd_child) AS ride
+  FROM clean WHERE etd_route_no IS NOT NULL AND etd_adult IS NOT NULL AND etd_child IS NOT NULL
+    AND etd_amount IS NOT NULL AND etd_ticket_name IS NOT NULL
+), usual AS (
+  SELECT ride, fare AS usual FROM (SELECT ride, fare, count(*) AS n FROM used GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY ride ORDER BY n DESC, fare) = 1
+)
+SELECT cond_no, count(*)::BIGINT AS tickets, count(*) FILTER (fare < usual)::BIGINT AS short_tickets,
+       coalesce(sum(usual - fare) FILTER (fare < usual), 0)::DECIMAL(28,4) AS shortfall
+FROM used JOIN usual USING (ride) GROUP BY 1
+"""
+)
+
 # Usage per smart card.
 CARD_USAGE_SQL = with_clean(
     f"""
