@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import breaks
 from farebox.operators import series as ops
 from farebox.plans.common import clean_from, report_clean
 from farebox.plans.duck import as_date, with_clean
@@ -46,11 +45,6 @@ def route_days_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.fill_daily_gaps(route_days(spark, tables_dir), "route", "service_date", "passengers")
 
 
-def route_series_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stretches of steady passenger level of every route."""
-    return breaks.series_breaks(route_days(spark, tables_dir))
-
-
 def series_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.series_status(route_days_filled(spark, tables_dir))
 
