@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.parse import lenient_date, valid_time
+from farebox.operators.series import passengers_sum
 from farebox.sources.schema import TOTAL_TYPE
 
 FARE_PER_KM = 1.5
@@ -154,14 +155,6 @@ def metrics_rollup_depot_route(
     )
 
 
-def _passengers_sum() -> Column:
-    zero = F.lit(0).cast("bigint")
-    return (
-        F.coalesce(F.sum(F.col("etd_adult").cast("bigint")), zero)
-        + F.coalesce(F.sum(F.col("etd_child").cast("bigint")), zero)
-    )
-
-
 def ticket_mix_cube(df: DataFrame) -> DataFrame:
     """Tickets, passengers and revenue by ticket type and payment mode, with every subtotal."""
     grouped = (
@@ -171,7 +164,7 @@ def ticket_mix_cube(df: DataFrame) -> DataFrame:
         .agg(
             F.grouping_id().alias("_gid"),
             F.count(F.lit(1)).alias("tickets"),
-            _passengers_sum().alias("passengers"),
+            passengers_sum().alias("passengers"),
             _sum_or_zero("etd_amount").alias("amount"),
         )
     )
@@ -193,7 +186,7 @@ def waybill_collections(df: DataFrame) -> DataFrame:
         df.groupBy(F.col("etd_waybill_no").alias("waybill_no"))
         .agg(
             F.count(F.lit(1)).alias("tickets"),
-            _passengers_sum().alias("passengers"),
+            passengers_sum().alias("passengers"),
             F.coalesce(F.sum(F.when(mode == 0, amount)), zero).cast(TOTAL_TYPE).alias("cash_amount"),
             F.coalesce(F.sum(F.when(mode == 1, amount)), zero).cast(TOTAL_TYPE).alias("card_amount"),
             F.coalesce(F.sum(F.when(mode.isNull() | ~mode.isin(0, 1), amount)), zero)
@@ -211,7 +204,7 @@ def trip_summary(df: DataFrame) -> DataFrame:
         .groupBy(F.col("etd_waybill_no").alias("waybill_no"), F.col("etd_trip_no").alias("trip_no"))
         .agg(
             F.count(F.lit(1)).alias("tickets"),
-            _passengers_sum().alias("passengers"),
+            passengers_sum().alias("passengers"),
             _sum_or_zero("etd_amount").alias("amount"),
             F.min(time).alias("first_time"),
             F.max(time).alias("last_time"),

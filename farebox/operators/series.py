@@ -138,7 +138,8 @@ def weekday_profile(filled: DataFrame) -> DataFrame:
     )
 
 
-def _passengers_sum() -> Column:
+def passengers_sum() -> Column:
+    """Summed adults plus summed children of clean tickets, NULLs skipped."""
     zero = F.lit(0).cast("bigint")
     return F.coalesce(F.sum(F.col("etd_adult").cast("bigint")), zero) + F.coalesce(
         F.sum(F.col("etd_child").cast("bigint")), zero
@@ -152,7 +153,7 @@ def hourly_boarding_profile(df: DataFrame) -> DataFrame:
         df.withColumn("hour", hour)
         .filter(F.col("etd_route_name").isNotNull() & F.col("hour").isNotNull())
         .groupBy(F.col("etd_route_name").alias("route_name"), "hour")
-        .agg(F.count(F.lit(1)).alias("tickets"), _passengers_sum().alias("passengers"))
+        .agg(F.count(F.lit(1)).alias("tickets"), passengers_sum().alias("passengers"))
     )
 
 

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("tickets", "late_tickets", "od_pair_store", "report_requests", "route_days")
+TABLES = ("tickets", "late_tickets", "od_pair_store", "report_requests", "route_days", "stages")
 
 
 def data_dir() -> str:
