@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.tables import learning_sample
+from farebox.llm.tables import kept, learning_sample
 
 # Bounds of the learning data: labelled documents read per class, and bytes of a dictionary.
 SAMPLE_DOCS, DICTIONARY_BYTES = 1500, 400_000
@@ -72,21 +73,28 @@ class CompressionScorer:
         return 1 / (1 + np.exp(-np.clip(sizes @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def labelled_rows(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str, text_col: str, label_col: str) -> tuple[DataFrame, float]:
-    """Texts that may be learned from with their 0 or 1 as ``_label``, and the log odds of 1 among those labels."""
-    known = labels.filter(learn & F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).alias("_label")).distinct()
+def labelled_samples(
+    docs: DataFrame, labels: DataFrame, learn: Column, most: int, id_col: str, text_col: str, label_col: str
+) -> tuple[list[pd.DataFrame], float]:
+    """At most about ``most`` texts labelled 0 and as many labelled 1, and the log odds of 1 among all labels to learn from.
+
+    The sample is drawn from ids and labels, so only its own texts move.
+    """
+    usable = labels.filter(learn & F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).alias("_label")).distinct()
+    known = kept(usable.join(docs.select(id_col), id_col, "left_semi"), "labels")
     ones, count = known.agg(F.sum("_label"), F.count(F.lit(1))).first()
-    rows = docs.select(id_col, F.col(text_col).alias("_text")).filter(F.col("_text").isNotNull()).join(known, id_col)
-    return rows, float(np.log(((ones or 0) + 0.5) / (count - (ones or 0) + 0.5)))
+    drawn = [learning_sample(known.filter(F.col("_label") == k), F.col(id_col), most) for k in (0, 1)]
+    texts = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(drawn[0].unionByName(drawn[1])), id_col)
+    sample = texts.filter("_text is not null").toPandas().sort_values([id_col, "_text"])
+    return [sample[sample["_label"] == k] for k in (0, 1)], float(np.log(((ones or 0) + 0.5) / (count - (ones or 0) + 0.5)))
 
 
 def train_scorer(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str, text_col: str, label_col: str) -> CompressionScorer | None:
     """Dictionaries from one half of a bounded labelled sample, calibration on the other half."""
-    rows, prior = labelled_rows(docs, labels, learn, id_col, text_col, label_col)
+    samples, prior = labelled_samples(docs, labels, learn, SAMPLE_DOCS, id_col, text_col, label_col)
     halves: list[tuple[list[bytes], list[bytes]]] = []
-    for label in (1, 0):
-        sample = learning_sample(rows.filter(F.col("_label") == label), F.col(id_col), SAMPLE_DOCS).toPandas()
-        texts = [t.encode() for t in sample.sort_values([id_col, "_text"])["_text"]]
+    for sample in reversed(samples):
+        texts = [t.encode() for t in sample["_text"]]
         np.random.default_rng(2).shuffle(texts)
         halves.append((texts[::2], texts[1::2] or texts))
     if not all(first for first, _ in halves):

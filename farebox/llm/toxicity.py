@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.bytewords import slices, utf8, word_bounds
-from farebox.llm.quality import labelled_rows, logistic
-from farebox.llm.tables import learning_sample
+from farebox.llm.quality import labelled_samples, logistic
 
 # Bounds of the learning data: labelled documents read per class.
 SAMPLE_DOCS = 400
@@ -151,11 +150,10 @@ class TextScorer:
     """The chance that each text of a column is toxic; 0 for all if there were no labels to learn from."""
 
     def __init__(self, docs: DataFrame, labels: DataFrame, learn: Column, id_col: str, text_col: str, label_col: str):
-        rows, prior = labelled_rows(docs, labels, learn, id_col, text_col, label_col)
-        samples = [learning_sample(rows.filter(F.col("_label") == k), F.col(id_col), SAMPLE_DOCS).toPandas() for k in (0, 1)]
+        samples, prior = labelled_samples(docs, labels, learn, SAMPLE_DOCS, id_col, text_col, label_col)
         values, self.scale = None, np.zeros(2)
         if all(map(len, samples)):
-            texts = [t for s in samples for t in s.sort_values([id_col, "_text"])["_text"]]
+            texts = [t for s in samples for t in s["_text"]]
             model = SubwordClassifier(pa.array(texts, pa.large_string()), np.repeat([0, 1], list(map(len, samples))))
             values, self.scale = model.values().astype(np.float32), model.scale
             self.scale[1] += prior - np.log(len(samples[1]) / len(samples[0]))
