@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.clean import row_hash
+
 
 def repeated_ticket_numbers(df: DataFrame) -> DataFrame:
     """Ticket numbers issued more than once on the same waybill.
 
     ``rows`` counts the clean rows of each (waybill, ticket number) and
-    ``distinct_rows`` the distinct rows among them over all clean columns.
+    ``distinct_rows`` the distinct rows among them over all clean columns,
+    compared by hash as in ``drop_duplicate_rows``.
     Two grouped aggregates, the first collapsing equal rows map-side, so a
     busy waybill is never gathered in one task.
     """
-    cols = list(df.columns)
     keyed = df.filter(F.col("etd_waybill_no").isNotNull() & F.col("etd_ticket_no").isNotNull())
-    per_row = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    row = [row_hash(df.columns, seed).alias(f"_row{seed}") for seed in range(2)]
+    per_row = keyed.groupBy("etd_waybill_no", "etd_ticket_no", *row).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_row.groupBy(F.col("etd_waybill_no").alias("waybill_no"), F.col("etd_ticket_no").alias("ticket_no"))
         .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

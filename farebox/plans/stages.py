@@ -19,7 +19,7 @@ def resolve_stage_names(spark: SparkSession, tables_dir: str, to: str | None = N
 
     With ``to`` the master becomes the current release in that folder, as table ``stage_master``.
     """
-    clean = materialize(clean_from(spark, tables_dir))
+    clean = materialize(clean_from(spark, tables_dir, whole=True))
     path = to or run_dir(spark, "resolve_stage_names")
     publish(spark, path, {"stage_master": ops.stage_master(clean)})
     return ops.resolve_stage_names(clean, read_release(spark, path, "stage_master"))
@@ -37,7 +37,7 @@ def od_flow_map(spark: SparkSession, tables_dir: str, to: str | None = None) ->
     ``unplaced_tickets``, in the folder ``to`` if it is given.
     """
     stages = read_table(spark, tables_dir, "stages")
-    placed = materialize(ops.place_tickets(clean_from(spark, tables_dir), stages))
+    placed = materialize(ops.place_tickets(clean_from(spark, tables_dir, whole=True), stages))
     unplaced = placed.filter("from_code is null or to_code is null").select(*RAW_COLUMNS)
     publish(spark, to or run_dir(spark, "od_flow_map"), {"unplaced_tickets": unplaced})
     return ops.flow_map(placed, stages)
