@@ -123,3 +123,15 @@ def test_normalize_a_dense_table(spark):
     got = {(r["from_stage"], r["to_stage"]): r["scaled"] for r in flows.od_normalize(dense).collect()}
     want = {(r["from_stage"], r["to_stage"]): r["scaled"] for r in flows.od_normalized(counts_df(spark, SPARSE)).collect()}
     assert got == want
+
+
+def test_dense_cells_are_not_joined_by_name(spark):
+    counts = spark.createDataFrame([("A", "X", 2), ("A", "Z", 1), ("B", "Y", 5), ("C", "Z", None)], "from_stage string, to_stage string, tickets bigint")
+    scale = flows.GridScale.of(counts)
+    scale.n_pairs = 10**9
+    dense = flows.od_dense(counts, scale)
+    joins = [line for line in dense._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any("from_stage" in line and "to_stage" in line for line in joins)
+    found = {(r["from_stage"], r["to_stage"]): (r["row_pos"], r["col_pos"], r["tickets"]) for r in dense.collect()}
+    seen = {("A", "X"): 2, ("A", "Z"): 1, ("B", "Y"): 5}
+    assert found == {(o, d): (i, j, seen.get((o, d), 0)) for i, o in enumerate("ABC") for j, d in enumerate("XYZ")}
