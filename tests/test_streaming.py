@@ -155,3 +155,12 @@ def test_each_batch_brings_the_table_up_to_date(spark, sf0001, tmp_path):
     st.stream_partials(raw, parts, str(tmp_path / "checkpoint"), st.od_partial, fold)
     assert [version for version, _ in sums] == [0, 1, 2]
     assert sums[0][1] < sums[1][1] < sums[2][1] == clean_tickets(spark.read.parquet(files)).filter("etd_ticket_no is not null").count()
+
+
+def test_rows_seen_are_remembered_on_disk(spark, sf0001, tmp_path):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    raw = st.read_ticket_stream(spark, f"{sf0001}/tickets.parquet")
+    st.stream_partials(raw, str(tmp_path / "partials"), str(tmp_path / "checkpoint"), st.od_partial)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.get(name) == before
