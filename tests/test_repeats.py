@@ -8,6 +8,7 @@ import pytest
 
 from farebox.operators import clean
 from farebox.plans import metrics
+from farebox.sources import stores
 
 ROWS = [("a", None, "x"), (None, "a", "x"), ("a", "", "x"), ("", "a", "x"), ("a", None, "x"), (None, None, None), (None, None, None), ("ab", "c", "x"), ("a", "bc", "x")]
 
@@ -24,3 +25,12 @@ def test_repeat_check_moves_only_used_columns(spark, sf0001):
     plan = metrics.operating_totals(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert moved and not any("etd_bus_no" in line for line in moved)
+
+
+def test_held_rows_are_compared_by_hash(spark):
+    schema = "p string, q string, r string"
+    fresh = stores.rows_not_in(spark.createDataFrame(ROWS, schema), spark.createDataFrame(ROWS[:2] + ROWS[5:7], schema))
+    assert Counter(tuple(r) for r in fresh.collect()) == Counter(set(ROWS) - set(ROWS[:2] + ROWS[5:7]))
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert keys and all(key.startswith("_row0") for key in keys)
