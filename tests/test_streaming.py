@@ -164,3 +164,25 @@ def test_rows_seen_are_remembered_on_disk(spark, sf0001, tmp_path):
     st.stream_partials(raw, str(tmp_path / "partials"), str(tmp_path / "checkpoint"), st.od_partial)
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
     assert spark.conf.get(name) == before
+
+
+def test_state_does_not_count_its_rows(spark):
+    """Counting would look every new row up a second time."""
+    seen = []
+
+    class Writer:
+        def option(self, *_):
+            return self
+
+        def trigger(self, **_):
+            return self
+
+        def start(self):
+            seen.append(spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true"))
+            return self
+
+        def awaitTermination(self):
+            pass
+
+    st.run_available(Writer(), "unused", spark)
+    assert seen == ["false"]
