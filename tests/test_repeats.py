@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from farebox.operators import clean
-from farebox.plans import metrics
+from farebox.plans import flows, metrics, stages
 from farebox.sources import stores
 
 ROWS = [("a", None, "x"), (None, "a", "x"), ("a", "", "x"), ("", "a", "x"), ("a", None, "x"), (None, None, None), (None, None, None), ("ab", "c", "x"), ("a", "bc", "x")]
@@ -27,6 +27,16 @@ def test_repeat_check_moves_only_used_columns(spark, sf0001):
     assert moved and not any("etd_bus_no" in line for line in moved)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [flows.od_counts_by_route, flows.od_distance_spread, flows.od_passengers, metrics.fare_shortfalls, metrics.waybill_collections, stages.route_load_profile],
+    ids=lambda job: job.__name__,
+)
+def test_jobs_on_few_columns_move_no_whole_rows(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(_row0" in plan and "Exchange hashpartitioning(etd_final_depot_name" not in plan
+
+
 def test_held_rows_are_compared_by_hash(spark):
     schema = "p string, q string, r string"
     fresh = stores.rows_not_in(spark.createDataFrame(ROWS, schema), spark.createDataFrame(ROWS[:2] + ROWS[5:7], schema))
