@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
+from farebox.operators.clean import type_kept_rows
 from farebox.plans import cleaning, flows, forecast, metrics, series, stores
+from farebox.sources.tables import read_raw_tickets
 
 EAGER = {"clean_tickets", "rejected_tickets", "od_pairs_export", "merge_late_tickets", "refresh_daily_od_partitions",
          "upsert_od_store", "transit_report_job"}
@@ -71,3 +74,11 @@ def test_request_blocks_broadcast_their_small_sides(spark, sf0001):
     plan = formatted(spark, flows.od_block_per_request(spark, sf0001))
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") >= 3
+
+
+def test_typing_all_columns_is_compiled(spark, sf0001):
+    """The JVM compiles no method above 8000 bytes; it would interpret it for every row."""
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    code = type_kept_rows(read_raw_tickets(spark, sf0001))._jdf.queryExecution().explainString(mode)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
