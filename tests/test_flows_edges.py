@@ -135,3 +135,17 @@ def test_dense_cells_are_not_joined_by_name(spark):
     found = {(r["from_stage"], r["to_stage"]): (r["row_pos"], r["col_pos"], r["tickets"]) for r in dense.collect()}
     seen = {("A", "X"): 2, ("A", "Z"): 1, ("B", "Y"): 5}
     assert found == {(o, d): (i, j, seen.get((o, d), 0)) for i, o in enumerate("ABC") for j, d in enumerate("XYZ")}
+
+
+def test_large_blocks_are_spread_in_strips(spark, monkeypatch):
+    """Strips cover each block's rows once, and far fewer of them than rows cross the network."""
+    blocks = spark.createDataFrame([(1, 0, 40_000, 0, 20), (2, 5, 8, 0, 1 << 20), (3, 7, 8, 2, 3)], "id int, r0 int, r1 int, c0 int, c1 int")
+    strips = flows._strips(blocks).orderBy("id", "r0").collect()
+    for block in blocks.collect():
+        mine = [s for s in strips if s["id"] == block["id"]]
+        assert [r for s in mine for r in range(s["r0"], s["r1"])] == list(range(block["r0"], block["r1"]))
+        assert all((s["c0"], s["c1"]) == (block["c0"], block["c1"]) for s in mine)
+    assert len(strips) == 13 + 3 + 1
+    monkeypatch.setattr(flows, "CELLS_PER_PARTITION", 2)
+    monkeypatch.setattr(flows, "CELLS_PER_STRIP", 3)
+    check_block(spark, SPARSE, 0, 3, 0, 3)
