@@ -186,3 +186,17 @@ def test_state_does_not_count_its_rows(spark):
 
     st.run_available(Writer(), "unused", spark)
     assert seen == ["false"]
+
+
+@pytest.fixture
+def streamed(monkeypatch):
+    """The tables that streams would store, batch by batch, without running them."""
+    seen = []
+    monkeypatch.setattr(st, "run_available", lambda writer, *_: seen.append(writer._df))
+    return seen
+
+
+def test_rows_on_time_carry_only_what_is_totalled(spark, sf0001, streamed):
+    raw = st.read_ticket_stream(spark, f"{sf0001}/tickets.parquet")
+    st.stream_totals_with_lateness(raw, "unused", "unused", "unused")
+    assert streamed[0].columns == ["_late", *st.DAILY_COLUMNS]
