@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from farebox.operators.clean import clean_tickets
 from farebox.operators.series import daily_route_totals
+from farebox.plans import streams
 from farebox.sources import stores
 from farebox.sources.tables import read_raw_tickets
 from farebox.streaming import tickets as st
@@ -200,3 +201,8 @@ def test_rows_on_time_carry_only_what_is_totalled(spark, sf0001, streamed):
     raw = st.read_ticket_stream(spark, f"{sf0001}/tickets.parquet")
     st.stream_totals_with_lateness(raw, "unused", "unused", "unused")
     assert streamed[0].columns == ["_late", *st.DAILY_COLUMNS]
+
+
+def test_streamed_counts_carry_only_what_is_counted(spark, sf0001, streamed):
+    streams.stream_od_counts(spark, sf0001)
+    assert set(streamed[0].columns) == {"etd_ticket_no", "etd_from_stage_name", "etd_to_stage_name"}
